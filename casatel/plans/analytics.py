@@ -128,6 +128,9 @@ def sensor_lookback(spark: SparkSession, root: str, sensor_id: str = "temp_senso
     return R.sensor_lookback(Tables(spark, root).get(table), sensor_id, as_of, hours)
 
 
-def point_lookup(spark: SparkSession, root: str, table: str = "temperature_readings", ids=None,
+def point_lookup(spark: SparkSession, root: str, table: str = "temperature_readings", ids=(1, 2, 3),
                  ts=None) -> DataFrame:
+    """Rows by id (default) or, when ts is given, by exact timestamp."""
+    if ts is not None:
+        ids = None
     return R.point_lookup(Tables(spark, root).get(table), ids=ids, ts=ts)

@@ -28,6 +28,10 @@ from casatel.functions.timefmt import month_key
 from casatel.session import configure
 
 
+# Month key of an unpartitioned table's single entry.
+SNAPSHOT = "*"
+
+
 class _FS:
     """Hadoop FileSystem access from the driver (metadata only, never data)."""
 
@@ -168,6 +172,13 @@ class TableStore:
                 layout[m] = [new[m]]
         self._publish(table, layout, (current or {}).get("writes", []) + [write_id], current)
 
+    def write_snapshot(self, table: str, df: DataFrame, write_id: str | None = None) -> None:
+        """Publish df as the whole new version of an unpartitioned table."""
+        current = self.manifest(table)
+        write_id = write_id or f"snapshot-{uuid.uuid4().hex[:12]}"
+        df.write.mode("overwrite").parquet(f"{self._table_dir(table)}/data/{write_id}")
+        self._publish(table, {SNAPSHOT: [f"data/{write_id}"]}, (current or {}).get("writes", []) + [write_id], current)
+
     def month_sizes(self, table: str) -> dict[str, int]:
         return {
             m: sum(self.fs.size_of(f"{self._table_dir(table)}/{d}") for d in ds)
