@@ -48,14 +48,14 @@ def outcome_of(error: Column, target_type: Column) -> Column:
     return F.when(error.isNull(), target_type).otherwise(F.lit(QUARANTINED))
 
 
-def reading_verdicts(batches: DataFrame, sensors: DataFrame, as_of=K.DEFAULT_AS_OF) -> DataFrame:
+def reading_verdicts(batches: DataFrame, sensors: DataFrame, as_of=K.DEFAULT_AS_OF, dedupe: bool = True) -> DataFrame:
     """One row per distinct batch reading with its outcome.
 
     Columns: batch_id, position, received_at, body, sensor_id, sensor_type,
     timestamp, value_kind, value_num, value_bool, is_valid, error, outcome,
     target_table, stored_value, id, created_at.
     """
-    v = validate_readings(decode_reading_batches(batches))
+    v = validate_readings(decode_reading_batches(batches, dedupe=dedupe))
     st = F.col("sensor_type")
     v = v.withColumn(
         "error",
