@@ -62,3 +62,12 @@ BATCH_LOG_SCHEMA = _struct(
     ("batch_id", _L), ("received_at", _TS), ("batch_size", _L), ("stored_count", _L),
     ("error_count", _L), ("processing_time", _D),
 )
+
+# Window metrics (the sensor_analytics table without its id and created_at).
+METRICS = _struct(
+    ("sensor_id", _S), ("metric_name", _S), ("value", T.DecimalType(10, 2)),
+    ("window_start", _TS), ("window_end", _TS),
+)
+SUSTAINED_ALERTS = _struct(
+    ("sensor_id", _S), ("run_start", _TS), ("run_end", _TS), ("readings", _L), ("max_value", _D),
+)

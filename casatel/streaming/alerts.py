@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from casatel.session import new_work_dir
+from casatel.sources.schemas import SUSTAINED_ALERTS
 from casatel.sources.store import TableStore
 from casatel.sources.tables import stream_table, table_path
 from casatel.streaming.common import epoch_write_id, run_to_end, streaming_session
@@ -93,9 +94,4 @@ def stream_sustained_alerts(spark: SparkSession, root: str, store: str | None =
         "checkpointLocation", checkpoint or f"{ts.path}/_checkpoints/alerts"
     )
     run_to_end(writer, f"sustained_alerts_{abs(hash(ts.path)) % 10**8}")
-    return ts.read(ALERTS, _output_struct())
-
-
-def _output_struct():
-    from pyspark.sql.types import StructType
-    return StructType.fromDDL(OUTPUT_SCHEMA)
+    return ts.read(ALERTS, SUSTAINED_ALERTS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from casatel.sources.schemas import METRICS
 
 from casatel import constants as K
 from casatel.functions.numeric import cents
@@ -19,9 +19,7 @@ from casatel.sources.tables import Tables, stream_table, table_path
 from casatel.streaming.common import epoch_write_id, run_to_end, streaming_session
 
 ANALYTICS_TABLE = "sensor_analytics"
-METRIC_SCHEMA = StructType.fromDDL(
-    "sensor_id string, metric_name string, value decimal(10,2), window_start timestamp, window_end timestamp"
-)
+METRIC_SCHEMA = METRICS
 
 
 def publish(df: DataFrame, path: str, epoch_id: int) -> None:
