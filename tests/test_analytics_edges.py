@@ -99,8 +99,8 @@ def test_latest_ties_take_greater_id(spark):
 
 def test_gauge_band_edges(spark):
     latest = spark.createDataFrame(
-        [("temperature", f"t{i}", v, None, None, None) for i, v in enumerate([19.94, 19.95, 24.89, 24.9, 28.0, 28.01])]
-        + [("humidity", "h1", 65.0, None, None, None), ("humidity", "h2", 43.2, None, None, None)],
+        [("temperature", f"t{i}", i, v, None, None) for i, v in enumerate([19.94, 19.95, 24.89, 24.9, 28.0, 28.01])]
+        + [("humidity", "h1", 10, 65.0, None, None), ("humidity", "h2", 11, 43.2, None, None)],
         "sensor_type string, sensor_id string, id long, value double, timestamp timestamp, location string",
     )
     got = {r.sensor_id: (r.band, r.over_threshold) for r in S.gauge_bands(latest).collect()}
