@@ -13,39 +13,59 @@ from pyspark.sql import functions as F
 
 from casatel import constants as K
 from casatel.functions import jsonval as J
+from casatel.functions.plan import fence
 from casatel.functions.timefmt import parse_iso_timestamp
 
 
 def distinct_readings(batches: DataFrame) -> DataFrame:
-    """One row per (batch_id, position); redelivered copies are identical rows.
+    """One row per (batch_id, position).
 
-    A hash aggregate on the two keys: the map side drops copies that share a
-    task before the shuffle, and no key is hot (a batch holds few readings).
+    A redelivered batch repeats its rows exactly (same key, arrival time and
+    body), so whole-row `distinct` keeps one copy. It runs as a hash
+    aggregate, where dropping duplicates on the two keys alone would sort
+    every body to pick a first one. No key is hot: a batch holds few readings.
     """
-    return batches.dropDuplicates(["batch_id", "position"])
-
-
-def _decoded_fields(obj: Column) -> dict[str, Column]:
-    """Typed fields of a parsed reading object (null object gives null fields)."""
-    value = J.field(obj, "value")
-    kind = J.kind_of(F.schema_of_variant(value))
-    ts_field = J.field(obj, "timestamp")
-    ts_schema = F.schema_of_variant(ts_field)
-    ts_text = F.when(ts_schema == "STRING", F.try_variant_get(ts_field, "$", "string"))
-    ts = parse_iso_timestamp(ts_text)
-    # A timestamp that is present, not JSON null, and not ISO text.
-    bad_ts = ts_schema.isNotNull() & (ts_schema != "VOID") & ts.isNull()
-    return {
-        "sensor_id": J.string_field(obj, "sensor_id"),
-        "timestamp": ts,
-        "value_kind": F.when(obj.isNotNull(), kind),
-        "value_num": J.number_value(value, kind),
-        "value_bool": J.bool_value(value, kind),
-        "location": J.string_field(obj, "location"),
-        "unit": J.string_field(obj, "unit"),
-        "_ts_present": ts_schema.isNotNull(),
-        "_bad_ts": bad_ts,
-    }
+    return batches.select("batch_id", "position", "received_at", "body").distinct()
+
+
+FIELDS = ("sensor_id", "type", "value", "timestamp", "location", "unit")
+
+
+def _staged_fields(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Typed reading fields from the parsed object `_obj`, in stages.
+
+    Each stage is its own projection over the previous one's columns, so a
+    field's variant and its kind are computed once per row and referenced by
+    name, instead of repeating the lookup inside every CASE branch.
+    """
+    o = F.col("_obj")
+    s1 = df.select(*keep, o.isNull().alias("_no_obj"), *[J.field(o, k).alias(f"_f_{k}") for k in FIELDS])
+    s2 = s1.select(*keep, "_no_obj", *[F.col(f"_f_{k}") for k in FIELDS],
+                   *[F.schema_of_variant(F.col(f"_f_{k}")).alias(f"_s_{k}") for k in FIELDS])
+
+    def text(k):
+        return F.when(F.col(f"_s_{k}") == "STRING", F.try_variant_get(F.col(f"_f_{k}"), "$", "string"))
+
+    kind = F.when(~F.col("_no_obj"), J.kind_of(F.col("_s_value")))
+    s3 = s2.select(
+        *keep, "_no_obj",
+        text("sensor_id").alias("sensor_id"), text("type").alias("declared_type"),
+        text("location").alias("location"), text("unit").alias("unit"),
+        text("timestamp").alias("_ts_text"), text("value").alias("value_text"),
+        kind.alias("value_kind"), F.col("_f_value"),
+        F.col("_s_timestamp").isNotNull().alias("_ts_present"),
+        (F.col("_s_timestamp").isNotNull() & (F.col("_s_timestamp") != "VOID")).alias("_ts_given"),
+        F.coalesce((F.col("_s_sensor_id") == "STRING") & (F.col("_s_type") == "STRING"), F.lit(False)).alias("_ids_ok"),
+    )
+    k = F.col("value_kind")
+    s4 = s3.select(
+        *keep, "_no_obj", "sensor_id", "declared_type", "location", "unit", "value_text", "value_kind",
+        J.number_value(F.col("_f_value"), k).alias("value_num"),
+        J.bool_value(F.col("_f_value"), k).alias("value_bool"),
+        parse_iso_timestamp(F.col("_ts_text")).alias("timestamp"),
+        "_ts_present", "_ts_given", "_ids_ok",
+    )
+    return s4.withColumn("_bad_ts", F.col("_ts_given") & F.col("timestamp").isNull())
 
 
 def decode_reading_batches(batches: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -58,18 +78,17 @@ def decode_reading_batches(batches: DataFrame, dedupe: bool = True) -> DataFrame
     not null and not ISO 8601 text.
     """
     src = distinct_readings(batches) if dedupe else batches
-    obj = J.parse_object(F.col("body"))
-    f = _decoded_fields(F.col("_obj"))
-    out = src.withColumn("_obj", obj).select(
-        "batch_id", "position", "received_at", "body",
-        *[c.alias(n) for n, c in f.items()],
-        F.col("_obj").isNull().alias("_unreadable"),
-    )
+    keep = ["batch_id", "position", "received_at", "body"]
+    parsed = src.select(*keep, J.parse_object(F.col("body")).alias("_obj"))
+    f = _staged_fields(parsed, keep)
     err = (
-        F.when(F.col("_unreadable"), F.lit(K.ERR_UNREADABLE))
+        F.when(F.col("_no_obj"), F.lit(K.ERR_UNREADABLE))
         .when(F.col("_bad_ts"), F.lit(K.ERR_BAD_TIMESTAMP))
     )
-    return out.withColumn("decode_error", err).drop("_bad_ts", "_unreadable")
+    return fence(f.select(
+        *keep, "sensor_id", "timestamp", "value_kind", "value_num", "value_bool", "location", "unit",
+        err.alias("decode_error"),
+    ))
 
 
 DECODED_BATCH_COLUMNS = (
@@ -89,44 +108,34 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     declared_type, timestamp, value_kind, value_num, value_bool, value_text,
     decode_error.
     """
-    text = F.col("value").cast("string")
-    utf8_ok = F.is_valid_utf8(text)
-    obj = F.when(utf8_ok, J.parse_object(text))
+    keep = ["topic", "partition", "offset", "broker_time", "raw", "_empty", "_not_utf8"]
     base = messages.select(
         "topic", "partition", "offset", F.col("timestamp").alias("broker_time"),
-        F.when(utf8_ok, text).alias("raw"),
-        F.col("value").isNull().alias("_empty"),
-        (F.col("value").isNotNull() & ~utf8_ok).alias("_not_utf8"),
-        obj.alias("_obj"),
+        F.col("value").cast("string").alias("_text"), F.col("value").isNull().alias("_empty"),
     )
-    o = F.col("_obj")
-    f = _decoded_fields(o)
-    sid_schema = F.schema_of_variant(J.field(o, "sensor_id"))
-    type_schema = F.schema_of_variant(J.field(o, "type"))
-    missing = (
-        (sid_schema != "STRING") | sid_schema.isNull()
-        | (type_schema != "STRING") | type_schema.isNull()
-        | ~f["_ts_present"]
-        | (f["value_kind"] == "absent")
+    base = base.select(
+        "topic", "partition", "offset", "broker_time", "_empty", "_text",
+        F.is_valid_utf8(F.col("_text")).alias("_utf8"),
     )
+    base = base.select(
+        "topic", "partition", "offset", "broker_time", "_empty",
+        F.when(F.col("_utf8"), F.col("_text")).alias("raw"),
+        (~F.col("_empty") & ~F.col("_utf8")).alias("_not_utf8"),
+        F.when(F.col("_utf8"), J.parse_object(F.col("_text"))).alias("_obj"),
+    )
+    f = _staged_fields(base, keep)
+    missing = ~F.col("_ids_ok") | ~F.col("_ts_present") | (F.col("value_kind") == "absent")
     err = (
         F.when(F.col("_empty"), F.lit(K.ERR_EMPTY))
         .when(F.col("_not_utf8"), F.lit(K.ERR_NOT_UTF8))
-        .when(o.isNull(), F.lit(K.ERR_UNREADABLE))
+        .when(F.col("_no_obj"), F.lit(K.ERR_UNREADABLE))
         .when(missing, F.lit(K.ERR_MISSING))
-        .when(f["timestamp"].isNull(), F.lit(K.ERR_BAD_TIMESTAMP))
-    )
-    return base.select(
-        "topic", "partition", "offset", "broker_time", "raw",
-        f["sensor_id"].alias("sensor_id"),
-        J.string_field(o, "type").alias("declared_type"),
-        f["timestamp"].alias("timestamp"),
-        f["value_kind"].alias("value_kind"),
-        f["value_num"].alias("value_num"),
-        f["value_bool"].alias("value_bool"),
-        J.string_field(o, "value").alias("value_text"),
-        err.alias("decode_error"),
+        .when(F.col("timestamp").isNull(), F.lit(K.ERR_BAD_TIMESTAMP))
     )
+    return fence(f.select(
+        "topic", "partition", "offset", "broker_time", "raw", "sensor_id", "declared_type", "timestamp",
+        "value_kind", "value_num", "value_bool", "value_text", err.alias("decode_error"),
+    ))
 
 
 DECODED_MESSAGE_COLUMNS = (

@@ -37,3 +37,12 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return data_root("sf0.001")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def any_root(request):
+    """sf0.01, and the copy with nulls, repeated rows and keys when present."""
+    root = data_root(request.param)
+    if not os.path.isdir(root):
+        pytest.skip(f"{request.param} tables not present")
+    return root

@@ -17,8 +17,8 @@ def _batch_frame(spark, bodies):
     return spark.createDataFrame([(1, i, t, b) for i, b in enumerate(bodies)], READING_BATCHES)
 
 
-def test_decode_matches_python_reference_on_whole_table(spark, sf001):
-    batches = Tables(spark, sf001).reading_batches
+def test_decode_matches_python_reference_on_whole_table(spark, any_root):
+    batches = Tables(spark, any_root).reading_batches
     got = {
         (r.batch_id, r.position): (r.sensor_id, r.timestamp, r.value_kind, r.value_num, r.value_bool, r.decode_error)
         for r in D.decode_reading_batches(batches).collect()
@@ -30,8 +30,8 @@ def test_decode_matches_python_reference_on_whole_table(spark, sf001):
         assert got[key] == exp, (body, got[key], exp)
 
 
-def test_validation_matches_python_reference_on_whole_table(spark, sf001):
-    batches = Tables(spark, sf001).reading_batches
+def test_validation_matches_python_reference_on_whole_table(spark, any_root):
+    batches = Tables(spark, any_root).reading_batches
     v = V.validate_readings(D.decode_reading_batches(batches))
     for r in v.collect():
         exp = R.validate((r.sensor_id, r.timestamp, r.value_kind, r.value_num, r.value_bool, r.decode_error))

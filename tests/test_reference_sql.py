@@ -13,8 +13,8 @@ QUERIES = {name: getattr(PA, name) for name in all_sql() if hasattr(PA, name)}
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, sf001, name):
-    actual = spark_rows(QUERIES[name](spark, sf001))
-    expected = duckdb_rows(all_sql()[name], sf001, TABLES)
+def test_matches_reference_sql(spark, any_root, name):
+    actual = spark_rows(QUERIES[name](spark, any_root))
+    expected = duckdb_rows(all_sql()[name], any_root, TABLES)
     assert len(expected) > 0 or name in ("window_stats", "motion_rate", "sensor_analytics")
     assert_same_rows(actual, expected)
