@@ -122,3 +122,92 @@ def runs(rows, flag, minimum):
             out.append((cur[0], cur[-1], len(cur), list(cur)))
         cur = []
     return out
+
+
+def decode_message(value):
+    """(sensor_id, declared_type, timestamp, value_kind, value_num, value_bool, value_text, error)."""
+    none = (None,) * 7
+    if value is None:
+        return none + ("Empty message",)
+    try:
+        text = bytes(value).decode("utf-8")
+    except UnicodeDecodeError:
+        return none + ("Not UTF-8",)
+    obj = strict_json_object(text)
+    if obj is None:
+        return none + ("Unreadable record",)
+    sid = obj.get("sensor_id") if isinstance(obj.get("sensor_id"), str) else None
+    typ = obj.get("type") if isinstance(obj.get("type"), str) else None
+    k = kind(obj, "value")
+    v = obj.get("value")
+    num = float(v) if k in ("number", "boolean") else None
+    b = v if k == "boolean" else None
+    vtext = v if k == "string" else None
+    ts = parse_ts(obj.get("timestamp"))
+    fields = (sid, typ, ts, k, num, b, vtext)
+    if any(key not in obj for key in ("sensor_id", "type", "value", "timestamp")) or sid is None or typ is None:
+        return fields + ("Missing required fields",)
+    if ts is None:
+        return fields + ("Bad timestamp",)
+    return fields + (None,)
+
+
+PLAIN = re.compile(r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$")
+
+
+def round_half_away(x):
+    """Two places, half away from zero, on the shortest decimal text of x."""
+    import decimal
+    if x != x or x in (float("inf"), float("-inf")):
+        return x
+    d = decimal.Decimal(repr(x)).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
+    return float(d)
+
+
+def message_verdict(decoded, registered):
+    """(outcome, error, stored_value) of one decoded message."""
+    sid, typ, ts, k, num, b, vtext, err = decoded
+    if err:
+        return "quarantined", err, None
+    if typ not in ("temperature", "humidity", "motion"):
+        return "point_only", None, None
+    if len(sid) > 50:
+        return "quarantined", "Value too long", None
+    if typ == "motion":
+        if k != "boolean":
+            return "quarantined", "Invalid boolean", None
+        value = 1.0 if b else 0.0
+    else:
+        if k == "number":
+            n = num
+        elif k == "string" and PLAIN.match(vtext):
+            n = float(vtext.strip())
+        else:
+            return "quarantined", "Invalid value type", None
+        value = round_half_away(n)
+        if not abs(value) < 1000:
+            return "quarantined", "Numeric overflow", None
+    if sid not in registered:
+        return "quarantined", "Unregistered sensor", None
+    return typ, None, value
+
+
+def reading_verdict(decoded, registered):
+    """(outcome, error, stored_value) of one decoded batch reading."""
+    sid, ts, k, num, b, derr = decoded
+    st, err = validate(decoded)
+    if err:
+        return "quarantined", err, None
+    if len(sid) > 50:
+        return "quarantined", "Value too long", None
+    if st == "motion":
+        if k != "boolean":
+            return "quarantined", "Invalid boolean", None
+        value = 1.0 if b else 0.0
+    else:
+        value = round_half_away(num)
+        if not abs(value) < 1000:
+            return "quarantined", "Numeric overflow", None
+    if sid not in registered:
+        return "quarantined", "Unregistered sensor", None
+    return st, None, value
