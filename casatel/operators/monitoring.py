@@ -20,14 +20,18 @@ def distinct_batches(log: DataFrame) -> DataFrame:
 
 
 def run_starts(log: DataFrame) -> DataFrame:
-    """Start of each run: its first batch's finished_at minus that batch's time."""
+    """Start of each run: its first batch's finished_at minus that batch's
+    time, kept as the two parts so elapsed seconds are exact."""
     first = log.groupBy("run_id").agg(F.min_by(F.struct("finished_at", "processing_time"), "batch_id").alias("_f"))
-    start_us = F.unix_micros(F.col("_f.finished_at")) - (F.col("_f.processing_time") * 1e6).cast("long")
-    return first.select("run_id", start_us.alias("_start_us"))
+    return first.select(
+        "run_id", F.unix_micros(F.col("_f.finished_at")).alias("_first_us"),
+        F.col("_f.processing_time").alias("_first_time"),
+    )
 
 
-def _elapsed_seconds(start_us_col: str = "_start_us"):
-    return (F.unix_micros("finished_at") - F.col(start_us_col)) / 1e6
+def _elapsed_seconds():
+    """Seconds from the run's start to this batch's finished_at."""
+    return (F.unix_micros("finished_at") - F.col("_first_us")) / 1e6 + F.col("_first_time")
 
 
 def _bucket():

@@ -3,13 +3,19 @@
 import pytest
 
 from casatel.plans import analytics as PA
+from casatel.plans import monitoring as PM
+from casatel.plans import storage as PS
 from casatel.plans.sql import all_sql
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
 TABLES = ["sensors", "temperature_readings", "humidity_readings", "motion_events", "batch_metrics",
           "reading_batches", "sensor_messages", "sensor_updates"]
 
-QUERIES = {name: getattr(PA, name) for name in all_sql() if hasattr(PA, name)}
+QUERIES = {name: getattr(mod, name) for name in all_sql() for mod in (PA, PM, PS) if hasattr(mod, name)}
+
+
+def test_every_sql_has_a_query():
+    assert set(QUERIES) == set(all_sql())
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))

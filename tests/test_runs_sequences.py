@@ -117,11 +117,12 @@ def test_monitoring_matches_brute_force(spark, sf001):
     cum = {(r.run_id, r.batch_id): r for r in M.cumulative_throughput(log).collect()}
     assert set(perf) == set(rows) == set(cum)
     for run, rs in _by_key(list(rows.values()), "run_id", ["batch_id"]).items():
-        start = rs[0]["finished_at"] - dt.timedelta(seconds=rs[0]["processing_time"])
+        # The run starts the first batch's processing_time before its finished_at.
+        first = rs[0]
         stored = 0
         for i, r in enumerate(rs):
             win = rs[max(0, i - 99): i + 1]
-            elapsed = (r["finished_at"] - start).total_seconds()
+            elapsed = (r["finished_at"] - first["finished_at"]).total_seconds() + first["processing_time"]
             p = perf[(run, r["batch_id"])]
             assert p.avg_processing_time == pytest.approx(sum(w["processing_time"] for w in win) / len(win))
             assert p.avg_batch_size == pytest.approx(sum(w["batch_size"] for w in win) / len(win))
