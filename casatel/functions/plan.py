@@ -17,3 +17,21 @@ def fence(df: DataFrame) -> DataFrame:
     every decoded field is computed once per row.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread a batch input over every core before CPU-heavy row work.
+
+    A small input (one file, one row group) is read as fewer splits than the
+    cluster has cores, so per-row decoding would run in one or two tasks. In
+    that case the rows are hash-partitioned on their unique key (deterministic,
+    so a lost task recomputes the same rows) into as many partitions as cores.
+    A large input already yields many splits and is left as it is, with no
+    shuffle added.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *[F.col(k) for k in keys])

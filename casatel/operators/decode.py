@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from casatel import constants as K
 from casatel.functions import jsonval as J
-from casatel.functions.plan import fence
+from casatel.functions.plan import fence, spread
 from casatel.functions.timefmt import parse_iso_timestamp
 
 
@@ -109,7 +109,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     decode_error.
     """
     keep = ["topic", "partition", "offset", "broker_time", "raw", "_empty", "_not_utf8"]
-    base = messages.select(
+    base = spread(messages, ["topic", "partition", "offset"]).select(
         "topic", "partition", "offset", F.col("timestamp").alias("broker_time"),
         F.col("value").cast("string").alias("_text"), F.col("value").isNull().alias("_empty"),
     )
