@@ -90,24 +90,36 @@ def motion_rate(motion: DataFrame, as_of=K.DEFAULT_AS_OF, window_minutes: float
     )
 
 
-def _metric_rows(stats: DataFrame, prefix: str, keys: list[str]) -> DataFrame:
-    """Unpivot value statistics into metric rows rounded to decimal(10,2)."""
-    metrics = F.array(
+def value_metrics(prefix: str) -> Column:
+    """The four value statistics of one row as (m, v) structs, v rounded to decimal(10,2)."""
+    return F.array(
         F.struct(F.lit(f"{prefix}_min").alias("m"), F.col("min_value").cast("decimal(10,2)").alias("v")),
         F.struct(F.lit(f"{prefix}_max").alias("m"), F.col("max_value").cast("decimal(10,2)").alias("v")),
         F.struct(F.lit(f"{prefix}_avg").alias("m"), mean_cents_rounded(F.col("sum_cents"), F.col("row_count")).alias("v")),
         F.struct(F.lit(f"{prefix}_std").alias("m"), round2_half_away(F.col("std_dev")).alias("v")),
     )
+
+
+def motion_metrics() -> Column:
+    """The motion rate of one row as a one-element (m, v) array."""
+    return F.array(F.struct(
+        F.lit("motion_rate").alias("m"), rate_rounded(F.col("active_count"), F.col("total_count")).alias("v"),
+    ))
+
+
+def metric_rows(stats: DataFrame, metrics: Column, keys: list[str]) -> DataFrame:
+    """Unpivot an array of (m, v) metric structs into (keys, metric_name, value) rows."""
     return stats.select(*keys, F.inline(metrics)).select(
         *keys, F.col("m").alias("metric_name"), F.col("v").alias("value")
     )
 
 
+def _metric_rows(stats: DataFrame, prefix: str, keys: list[str]) -> DataFrame:
+    return metric_rows(stats, value_metrics(prefix), keys)
+
+
 def _motion_metric_rows(rates: DataFrame, keys: list[str]) -> DataFrame:
-    return rates.select(
-        *keys, F.lit("motion_rate").alias("metric_name"),
-        rate_rounded(F.col("active_count"), F.col("total_count")).alias("value"),
-    )
+    return metric_rows(rates, motion_metrics(), keys)
 
 
 SENSOR_ANALYTICS_COLUMNS = ("sensor_id", "metric_name", "value", "window_start", "window_end")

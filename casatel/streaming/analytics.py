@@ -82,12 +82,19 @@ def stream_window_analytics(spark: SparkSession, root: str, store: str | None =
 
 
 def window_metric_rows(closed: DataFrame) -> DataFrame:
-    """Metric rows of closed windows (one row per type, sensor and window)."""
+    """Metric rows of closed windows (one row per type, sensor and window).
+
+    One projection picks each row's metrics by its type, so the micro-batch
+    (and the stateful aggregate behind it) is evaluated once, not once per type.
+    """
     keys = ["sensor_id", "window_start", "window_end"]
-    t = A._metric_rows(closed.where(F.col("sensor_type") == "temperature"), "temp", keys)
-    h = A._metric_rows(closed.where(F.col("sensor_type") == "humidity"), "humidity", keys)
-    m = A._motion_metric_rows(closed.where(F.col("sensor_type") == "motion"), keys)
-    return t.unionByName(h).unionByName(m).select(*A.SENSOR_ANALYTICS_COLUMNS)
+    st = F.col("sensor_type")
+    metrics = (
+        F.when(st == "temperature", A.value_metrics("temp"))
+        .when(st == "humidity", A.value_metrics("humidity"))
+        .when(st == "motion", A.motion_metrics())
+    )
+    return A.metric_rows(closed, metrics, keys).select(*A.SENSOR_ANALYTICS_COLUMNS)
 
 
 COUNTERS = "quality_counters_updates"
