@@ -17,5 +17,11 @@ def load(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
+# Queries whose rows are by definition those of another query's SQL.
+SAME_ROWS_AS = {"store_window_analytics": "sensor_analytics"}
+
+
 def all_sql() -> dict[str, str]:
-    return {n: load(n) for n in names()}
+    out = {n: load(n) for n in names()}
+    out.update({n: out[other] for n, other in SAME_ROWS_AS.items()})
+    return out
