@@ -89,6 +89,20 @@ def month_usage(name: str, df: DataFrame) -> DataFrame:
     return per_month.select(F.lit(name).alias("table_name"), "month", "row_count", "size_bytes")
 
 
+def _with_calendar(spark: SparkSession, per_month: DataFrame, tables, start, months) -> DataFrame:
+    """per_month (table_name, month, ...) joined onto every calendar month and
+    every other month holding rows, with name and bounds; missing months get nulls."""
+    cal = partition_calendar(spark, list(tables), start, months).select("table_name", "month")
+    keys = per_month.select("table_name", "month").unionByName(cal).distinct()
+    start_c, end_c = month_bounds(F.col("month"))
+    return keys.join(per_month, ["table_name", "month"], "left").select(
+        "table_name",
+        F.concat(F.col("table_name"), F.lit("_p"), F.col("month")).alias("partition_name"),
+        start_c.alias("range_start"), end_c.alias("range_end"),
+        *[c for c in per_month.columns if c not in ("table_name", "month")],
+    )
+
+
 def partition_inventory(spark: SparkSession, tables: dict[str, DataFrame], start=K.DEFAULT_CALENDAR_START,
                         months: int = K.DEFAULT_CALENDAR_MONTHS) -> DataFrame:
     """Per table and month (calendar months and every other month holding rows):
@@ -97,14 +111,25 @@ def partition_inventory(spark: SparkSession, tables: dict[str, DataFrame], start
     for name, df in tables.items():
         u = month_usage(name, df)
         usage = u if usage is None else usage.unionByName(u)
-    cal = partition_calendar(spark, list(tables), start, months).select("table_name", "month")
-    keys = usage.select("table_name", "month").unionByName(cal).distinct()
-    start_c, end_c = month_bounds(F.col("month"))
-    out = keys.join(usage, ["table_name", "month"], "left").select(
-        "table_name",
-        F.concat(F.col("table_name"), F.lit("_p"), F.col("month")).alias("partition_name"),
-        start_c.alias("range_start"), end_c.alias("range_end"),
+    out = _with_calendar(spark, usage, tables, start, months).select(
+        "table_name", "partition_name", "range_start", "range_end",
         F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
         F.coalesce("size_bytes", F.lit(0)).cast("long").alias("size_bytes"),
     )
     return out.withColumn("size_text", size_text(F.col("size_bytes"))).orderBy("table_name", "partition_name")
+
+
+def partition_row_counts(spark: SparkSession, tables: dict[str, DataFrame], start=K.DEFAULT_CALENDAR_START,
+                         months: int = K.DEFAULT_CALENDAR_MONTHS) -> DataFrame:
+    """The row counts of partition_inventory (same partitions, same counts),
+    from the tables as they are: counting needs no monthly rewrite."""
+    counts = None
+    for name, df in tables.items():
+        c = df.groupBy(month_key(F.col("timestamp")).alias("month")).agg(
+            F.count(F.lit(1)).alias("row_count")
+        ).select(F.lit(name).alias("table_name"), "month", "row_count")
+        counts = c if counts is None else counts.unionByName(c)
+    return _with_calendar(spark, counts, tables, start, months).select(
+        "table_name", "partition_name", "range_start", "range_end",
+        F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
+    )

@@ -108,8 +108,16 @@ def points_dir(store: TableStore) -> str:
 
 def write_points(store: TableStore, points: DataFrame, write_id: str) -> None:
     """Points partitioned by write, measurement and date; rewriting a write id
-    replaces only that write's partitions (dynamic partition overwrite)."""
-    out = points.withColumn("write", F.lit(write_id))
+    replaces only that write's partitions (dynamic partition overwrite).
+
+    Rows are range-partitioned on (measurement, date, time) first, so each
+    task writes a contiguous slice: a (measurement, date) folder gets one or
+    two files instead of one per task, and a busy day is still split by time
+    over several tasks.
+    """
+    out = points.repartitionByRange(F.col("measurement"), F.col("date"), F.col("time")).withColumn(
+        "write", F.lit(write_id)
+    )
     out.write.mode("overwrite").partitionBy("write", "measurement", "date").parquet(points_dir(store))
 
 

@@ -9,6 +9,7 @@ from casatel import constants as K
 from casatel.functions.timefmt import ts_lit
 from casatel.operators import alerts as AL
 from casatel.operators import monitoring as M
+from casatel.operators import partitions as P
 from casatel.plans import quality as PQ
 from casatel.plans import storage as PS
 from casatel.sources.tables import Tables
@@ -41,10 +42,16 @@ PERF_METRICS = (
 def health_report(spark: SparkSession, root: str, store: str | None = None, as_of=K.DEFAULT_AS_OF) -> DataFrame:
     """One report in the long metrics-table shape (timestamp, component,
     metric_name, metric_value, status): the latest run's performance, quality
-    per type, and row counts per partition of the monthly layout."""
+    per type, and row counts per partition of the monthly layout (counted
+    from the current tables; the counts do not depend on the layout)."""
     t = Tables(spark, root)
     perf = M.rolling_performance(t.batch_metrics)
-    last = perf.agg(F.max_by(F.struct(*[c for _, c in PERF_METRICS]), F.struct("finished_at", "run_id", "batch_id")).alias("p"))
+    # The run that finished last (ties: greater run_id), then its last batch by batch_id.
+    runs = perf.groupBy("run_id").agg(
+        F.max("finished_at").alias("_finished"),
+        F.max_by(F.struct(*[c for _, c in PERF_METRICS]), "batch_id").alias("_p"),
+    )
+    last = runs.agg(F.max_by("_p", F.struct("_finished", "run_id")).alias("p"))
     perf_rows = last.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("metric_name"), F.coalesce(F.col(f"p.{col}").cast("double"), F.lit(0.0)).alias("metric_value"))
         for name, col in PERF_METRICS
@@ -60,7 +67,8 @@ def health_report(spark: SparkSession, root: str, store: str | None = None, as_o
         F.concat(F.col("sensor_type"), F.lit("_"), F.col("m")).alias("metric_name"), "metric_value",
     )
 
-    inv = PS.partition_inventory(spark, root, store)
+    cur = PS.Current(spark, root, store, "health")
+    inv = P.partition_row_counts(spark, {n: cur.read(n) for n in K.STORED_TABLES})
     s_rows = inv.select(
         F.lit("storage").alias("component"),
         F.concat(F.col("partition_name"), F.lit("_row_count")).alias("metric_name"),
