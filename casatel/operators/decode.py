@@ -91,6 +91,17 @@ def decode_reading_batches(batches: DataFrame, dedupe: bool = True) -> DataFrame
     ))
 
 
+def distinct_decoded(decoded: DataFrame, columns) -> DataFrame:
+    """One row per (batch_id, position) of readings decoded without dedup.
+
+    Copies of a reading are identical rows, so they decode to identical
+    fields; deduplicating the few columns a query needs, after decoding and
+    after its filters, shuffles those columns instead of the raw bodies.
+    `columns` must include batch_id and position.
+    """
+    return decoded.select(*columns).distinct()
+
+
 DECODED_BATCH_COLUMNS = (
     "batch_id", "position", "sensor_id", "timestamp", "value_kind", "value_num",
     "value_bool", "location", "unit", "decode_error",

@@ -164,8 +164,12 @@ def quarantine_rows(verdicts: DataFrame, source: str) -> DataFrame:
 
 def quarantine_summary(reading_v: DataFrame, message_v: DataFrame) -> DataFrame:
     """Quarantined records per source, error and UTC day."""
-    r = quarantine_rows(reading_v, "reading_batches")
-    m = quarantine_rows(message_v, "sensor_messages")
+    r = reading_v.where(F.col("outcome") == QUARANTINED).select(
+        F.lit("reading_batches").alias("source"), "error", "received_at"
+    )
+    m = message_v.where(F.col("outcome") == QUARANTINED).select(
+        F.lit("sensor_messages").alias("source"), "error", F.col("broker_time").alias("received_at")
+    )
     q = r.unionByName(m)
     return q.groupBy("source", "error", F.to_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("records")

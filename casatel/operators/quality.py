@@ -38,10 +38,15 @@ def with_all_types(counts: DataFrame) -> DataFrame:
     )
 
 
+def counters(counted: DataFrame) -> DataFrame:
+    """The four counters per sensor type over rows already restricted to
+    counted_rows (columns sensor_type and error suffice)."""
+    return with_all_types(counted.groupBy("sensor_type").agg(*counter_aggs()))
+
+
 def quality_counters(validated: DataFrame) -> DataFrame:
     """valid, wrong-type, missing and out-of-range counts per sensor type."""
-    counts = counted_rows(validated).groupBy("sensor_type").agg(*counter_aggs())
-    return with_all_types(counts)
+    return counters(counted_rows(validated))
 
 
 def quality_report(counters: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from casatel import constants as K
 from casatel.functions.classify import sensor_type_of
 from casatel.operators.registry import flag_registered
+from casatel.operators.registry import registry_ids, sized_broadcast
 
 # A plain decimal number in text: sign, digits, optional fraction, spaces around.
 PLAIN_DECIMAL = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
@@ -74,9 +75,10 @@ def stored_value(sensor_type: Column, value: Column, value_bool: Column) -> Colu
 
 def check_registered(validated: DataFrame, sensors: DataFrame) -> DataFrame:
     """Valid readings whose sensor id is not in the registry (the orphans)."""
-    ids = sensors.select(F.col("sensor_id").alias("sensor_id")).where(F.col("sensor_id").isNotNull())
+    ids = sized_broadcast(registry_ids(sensors))
     valid = validated.where(F.col("is_valid"))
-    return valid.join(ids, "sensor_id", "left_anti").select("batch_id", "position", "sensor_id", "sensor_type")
+    orphans = valid.join(ids, valid["sensor_id"] == ids["_reg_id"], "left_anti")
+    return orphans.select("batch_id", "position", "sensor_id", "sensor_type")
 
 
 def message_value(value_kind: Column, value_num: Column) -> Column:

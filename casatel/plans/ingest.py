@@ -24,6 +24,7 @@ from casatel import constants as K
 from casatel.functions.numeric import exact_mean
 from casatel.functions.timefmt import minus_hours
 from casatel.operators import ingest as I
+from casatel.operators.decode import distinct_decoded
 from casatel.operators.registry import with_location
 from casatel.session import configure, new_work_dir
 from casatel.sources.schemas import BATCH_LOG_SCHEMA
@@ -212,19 +213,27 @@ def timeseries_points(spark: SparkSession, root: str, as_of=K.DEFAULT_AS_OF) ->
 
 
 def quarantine_summary(spark: SparkSession, root: str, as_of=K.DEFAULT_AS_OF) -> DataFrame:
+    """Quarantined records per source, reason and day; reading copies are
+    dropped after decoding, on the columns the summary needs."""
     t = Tables(spark, root)
-    return I.quarantine_summary(
-        I.reading_verdicts(t.reading_batches, t.sensors, as_of),
-        I.message_verdicts(t.sensor_messages, t.sensors, as_of),
+    readings = I.reading_verdicts(t.reading_batches, t.sensors, as_of, dedupe=False)
+    rejected = distinct_decoded(
+        readings.where(F.col("outcome") == I.QUARANTINED), ["batch_id", "position", "received_at", "error", "outcome"]
     )
+    return I.quarantine_summary(rejected, I.message_verdicts(t.sensor_messages, t.sensors, as_of))
 
 
 def room_hourly_temperature(spark: SparkSession, root: str, as_of=K.DEFAULT_AS_OF, hours: float = 24) -> DataFrame:
     """Each sensor's hourly temperature with its room, since as_of - hours,
     from the raw readings the batch ingest would store as temperature."""
     t = Tables(spark, root)
-    v = I.reading_verdicts(t.reading_batches, t.sensors, as_of)
-    temp = I.stored_rows(v, "temperature_readings").where(F.col("timestamp") >= minus_hours(as_of, hours))
+    v = I.reading_verdicts(t.reading_batches, t.sensors, as_of, dedupe=False)
+    since = minus_hours(as_of, hours)
+    rows = v.where((F.col("target_table") == "temperature_readings") & (F.col("timestamp") >= since))
+    # Copies of a reading are identical, so they are dropped here, on the few
+    # columns kept and after the time filter, rather than on all raw bodies.
+    rows = distinct_decoded(rows, ["batch_id", "position", "sensor_id", "timestamp", "stored_value"])
+    temp = rows.select("sensor_id", "timestamp", F.col("stored_value").cast("decimal(5,2)").alias("value"))
     agg = temp.groupBy("sensor_id", F.date_trunc("hour", "timestamp").alias("hour")).agg(
         F.sum((F.col("value") * 100).cast("long")).alias("_s"), F.count(F.lit(1)).alias("_n"),
         F.min("value").cast("double").alias("min_value"), F.max("value").cast("double").alias("max_value"),

@@ -12,8 +12,14 @@ from casatel.operators import validate as V
 from casatel.sources.tables import Tables
 
 
+def _decoded(spark: SparkSession, root: str) -> DataFrame:
+    """Every reading_batches row decoded, copies included (deduplicated later,
+    on the narrow columns each query keeps)."""
+    return D.decode_reading_batches(Tables(spark, root).reading_batches, dedupe=False)
+
+
 def decode_reading_batches(spark: SparkSession, root: str) -> DataFrame:
-    return D.decode_reading_batches(Tables(spark, root).reading_batches).select(*D.DECODED_BATCH_COLUMNS)
+    return D.distinct_decoded(_decoded(spark, root), D.DECODED_BATCH_COLUMNS)
 
 
 def decode_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -21,19 +27,23 @@ def decode_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classify_sensor(spark: SparkSession, root: str) -> DataFrame:
-    return V.classify_sensor(D.decode_reading_batches(Tables(spark, root).reading_batches))
+    return V.classify_sensor(_decoded(spark, root))
 
 
 def _validated(spark: SparkSession, root: str) -> DataFrame:
-    return V.validate_readings(D.decode_reading_batches(Tables(spark, root).reading_batches))
+    return V.validate_readings(_decoded(spark, root))
+
+
+VERDICT_COLUMNS = ("batch_id", "position", "sensor_id", "sensor_type", "is_valid", "error")
 
 
 def validate_readings(spark: SparkSession, root: str) -> DataFrame:
-    return _validated(spark, root).select("batch_id", "position", "sensor_id", "sensor_type", "is_valid", "error")
+    return D.distinct_decoded(_validated(spark, root), VERDICT_COLUMNS)
 
 
 def check_registered(spark: SparkSession, root: str) -> DataFrame:
-    return V.check_registered(_validated(spark, root), Tables(spark, root).sensors)
+    orphans = V.check_registered(_validated(spark, root), Tables(spark, root).sensors)
+    return D.distinct_decoded(orphans, orphans.columns)
 
 
 def enforce_constraints(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +51,8 @@ def enforce_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_counters(spark: SparkSession, root: str) -> DataFrame:
-    return Q.quality_counters(_validated(spark, root))
+    counted = Q.counted_rows(_validated(spark, root))
+    return Q.counters(D.distinct_decoded(counted, ["batch_id", "position", "sensor_type", "error"]))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
