@@ -77,7 +77,7 @@ def decode_reading_batches(batches: DataFrame, dedupe: bool = True) -> DataFrame
     (all fields null then) and 'Bad timestamp' for a timestamp that is present,
     not null and not ISO 8601 text.
     """
-    src = distinct_readings(batches) if dedupe else batches
+    src = distinct_readings(batches) if dedupe else spread(batches, ["batch_id", "position"])
     keep = ["batch_id", "position", "received_at", "body"]
     parsed = src.select(*keep, J.parse_object(F.col("body")).alias("_obj"))
     f = _staged_fields(parsed, keep)
