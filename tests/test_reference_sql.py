@@ -3,6 +3,7 @@
 import pytest
 
 from casatel.plans import analytics as PA
+from casatel.plans import insights as PN
 from casatel.plans import monitoring as PM
 from casatel.plans import storage as PS
 from casatel.plans.sql import all_sql
@@ -11,7 +12,7 @@ from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 TABLES = ["sensors", "temperature_readings", "humidity_readings", "motion_events", "batch_metrics",
           "reading_batches", "sensor_messages", "sensor_updates"]
 
-QUERIES = {name: getattr(mod, name) for name in all_sql() for mod in (PA, PM, PS) if hasattr(mod, name)}
+QUERIES = {name: getattr(mod, name) for name in all_sql() for mod in (PA, PM, PS, PN) if hasattr(mod, name)}
 
 
 def test_every_sql_has_a_query():
