@@ -31,7 +31,12 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as read.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, *[F.col(k) for k in keys])
