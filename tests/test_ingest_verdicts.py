@@ -40,3 +40,35 @@ def test_reading_verdicts_match_reference(spark, any_root):
     for key, body in seen.items():
         assert got[key][:3] == R.reading_verdict(R.decode_body(body), registered), (key, body)
         assert (got[key][3] is not None) == (got[key][0] != "quarantined")
+
+
+def test_batch_ingest_stores_and_quarantines_each_reading_once(spark, any_root):
+    import os
+    import tempfile
+
+    from casatel.plans import ingest as PI
+    from casatel.sources.schemas import QUARANTINE, TABLE_SCHEMAS
+    from casatel.sources.store import TableStore
+
+    t = Tables(spark, any_root)
+    registered = {r.sensor_id for r in t.sensors.collect()}
+    bodies = {(r.batch_id, r.position): r.body for r in t.reading_batches.collect()}
+    expected = {k: R.reading_verdict(R.decode_body(b), registered) for k, b in bodies.items()}
+
+    store = os.path.join(tempfile.mkdtemp(prefix="casatel-ingest-"), "store")
+    outcomes = PI.ingest_reading_batches(spark, any_root, store)
+    got = [(r.batch_id, r.position, r.outcome, r.error) for r in outcomes.collect()]
+    assert len(got) == len(bodies) == len({(b, p) for b, p, _, _ in got})
+
+    ts = TableStore(spark, store)
+    q = [r for r in ts.read(PI.QUARANTINE, QUARANTINE).collect() if r.source == "reading_batches"]
+    rejected = {k: v for k, v in expected.items() if v[0] == "quarantined"}
+    assert len(q) == len(rejected)
+    for r in q:
+        key = (r.batch_id, r.position)
+        assert r.raw == bodies[key] and r.error == rejected[key][1], r
+
+    for table, kind in (("temperature_readings", "temperature"), ("humidity_readings", "humidity"),
+                        ("motion_events", "motion")):
+        n = ts.read(table, TABLE_SCHEMAS[table]).count()
+        assert n == sum(1 for v in expected.values() if v[0] == kind), table
