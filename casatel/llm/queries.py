@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casatel.llm import toxicity
+from casatel.llm import katz, toxicity
 from casatel.llm.decontaminate import find_leaks
 from casatel.llm.lines import drop_repeated_lines
 from casatel.llm.near_duplicates import near_duplicate_groups
@@ -20,6 +20,14 @@ def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}.parquet")
 
 
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them; the rest is held out to measure it."""
+    docs = read(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = katz.train(docs.where(~held_out))
+    return katz.score(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark item: doc_id, item_id, similarity and the word at which the passage starts."""
     return find_leaks(read(spark, root, "documents"), read(spark, root, "benchmark")).drop("version")
