@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 _CACHE = 400_000
+# How byte-level BPE tokenizers split text into words.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -32,8 +37,26 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.known: dict[str, bytes] = {}
 
+        self.ranked = self._ranked(json.loads(spec))
+
+    @staticmethod
+    def _ranked(spec: dict) -> tiktoken.Encoding | None:
+        """The same vocabulary for a quicker library, if its ids stand in the order of the merges, as that one needs."""
+        vocabulary, merges = spec["model"].get("vocab", {}), spec["model"].get("merges", [])
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
+        ids = [vocabulary.get("".join(p)) for p in pairs]
+        if not ids or None in ids or ids != sorted(ids) or spec.get("normalizer") or (spec.get("pre_tokenizer") or {}).get("type") != "ByteLevel" or spec["pre_tokenizer"].get("add_prefix_space"):
+            return None
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+        special = {t["content"] for t in spec.get("added_tokens", [])}
+        ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+        return tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
     def _raw(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if self.ranked and not any("<|" in t for t in texts):
+            return [array("I", self.ranked.encode_ordinary(t)).tobytes() for t in texts]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
@@ -44,7 +67,7 @@ class Encoder:
                 found += self._raw([text])
                 continue
             first, *later = text.split(" ")
-            if missing := list(set(later) - self.known.keys()):
+            if missing := [w for w in set(later) if w not in self.known]:
                 if len(self.known) + len(missing) > _CACHE:
                     self.known.clear()
                     missing = list(set(later))
