@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # ISO 8601 text the readers accept: date, 'T' or space, time, up to six
 # fraction digits, then an optional 'Z' or +HH:MM / -HH:MM offset.
-ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 
 def ts_text(value) -> str:

@@ -14,8 +14,8 @@ so reruns and restarts store nothing twice.
 
 from __future__ import annotations
 
-import hashlib
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,45 +29,62 @@ from casatel.operators.registry import with_location
 from casatel.session import configure, new_work_dir
 from casatel.sources.schemas import BATCH_LOG_SCHEMA
 from casatel.sources.store import TableStore
-from casatel.sources.tables import Tables, table_path
+from casatel.sources.tables import Tables
 
 READING_OUTCOMES = "reading_outcomes"
 MESSAGE_OUTCOMES = "message_outcomes"
 QUARANTINE = "quarantine"
 BATCH_LOG = "batch_log"
 POINTS = "timeseries_points"
+# The two ingest jobs; their write ids start with these.
+READINGS, MESSAGES = "readings", "messages"
 
 
-def default_write_id(kind: str, *parts) -> str:
-    digest = hashlib.sha1("|".join(str(p) for p in parts).encode()).hexdigest()[:16]
-    return f"{kind}-{digest}"
+def new_write_id(job: str, label: str | None = None) -> str:
+    """A write id of its own for every run: which records are new is told by their keys, never by the id."""
+    return "-".join(x for x in (job, label, uuid.uuid4().hex[:16]) if x)
 
 
-def _new_only(store: TableStore, table: str, verdicts: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop records an earlier write to this store already took."""
+def _new_only(store: TableStore, table: str, verdicts: DataFrame, keys: list[str], write_id: str) -> DataFrame:
+    """Drop records that another write to this store already took."""
     if not store.has_table(table):
         return verdicts
-    seen = store.read(table, verdicts.schema).select(*keys)
+    seen = store.read(table, verdicts.schema, but=write_id).select(*keys)
     return verdicts.join(seen, keys, "left_anti")
 
 
-def store_reading_verdicts(store: TableStore, verdicts: DataFrame, write_id: str) -> DataFrame:
-    """Write one run's reading verdicts and everything derived from them.
-
-    Returns the run's verdicts as stored (read back from the store).
-    """
-    started = time.time()
-    fresh = _new_only(store, READING_OUTCOMES, verdicts, ["batch_id", "position"])
-    store.append(READING_OUTCOMES, fresh, write_id, ts_col="received_at")
-    outcomes = store.read_write(READING_OUTCOMES, write_id, verdicts.schema)
+def store_verdicts(store: TableStore, verdicts: DataFrame, write_id: str, job: str, write_rest) -> DataFrame:
+    """Write one run's verdicts and everything derived from them; returns the verdicts as stored.
+
+    The verdicts are published last. If a run breaks off before, the next one takes back what it
+    left in the other tables and handles its records again, so none is lost or stored twice."""
+    outcome_table, ts_col, keys = {
+        READINGS: (READING_OUTCOMES, "received_at", ["batch_id", "position"]),
+        MESSAGES: (MESSAGE_OUTCOMES, "broker_time", ["topic", "partition", "offset"]),
+    }[job]
+    committed = set((store.manifest(outcome_table) or {}).get("writes", []))
+    for table in (*K.STORED_TABLES, QUARANTINE, BATCH_LOG):
+        store.roll_back(table, f"{job}-", committed)
+    months = store.write(outcome_table, _new_only(store, outcome_table, verdicts, keys, write_id), write_id, ts_col)
+    outcomes = store.read_unpublished(outcome_table, months, verdicts.schema)
     for table in K.STORED_TABLES:
         store.append(table, I.stored_rows(outcomes, table), write_id)
-    store.append(QUARANTINE, I.quarantine_rows(outcomes, "reading_batches"), write_id, ts_col="received_at")
-    log = batch_log_rows(outcomes, time.time() - started)
-    store.append(BATCH_LOG, log, write_id, ts_col="received_at")
+    store.append(QUARANTINE, I.quarantine_rows(outcomes, "reading_batches" if job == READINGS else "sensor_messages"), write_id, ts_col="received_at")
+    write_rest(outcomes)
+    store.commit(outcome_table, write_id, months)
     return outcomes
 
 
+def store_reading_verdicts(store: TableStore, verdicts: DataFrame, write_id: str) -> DataFrame:
+    """Write one run's reading verdicts, stored rows, quarantine and batch log."""
+    started = time.time()
+
+    def log(outcomes: DataFrame) -> None:
+        store.append(BATCH_LOG, batch_log_rows(outcomes, time.time() - started), write_id, ts_col="received_at")
+
+    return store_verdicts(store, verdicts, write_id, READINGS, log)
+
+
 def batch_log_rows(outcomes: DataFrame, elapsed_seconds: float) -> DataFrame:
     """One row per batch: size, stored, errors and its share of the run's time.
 
@@ -93,14 +110,7 @@ BATCH_LOG_COLUMNS = ("batch_id", "received_at", "batch_size", "stored_count", "e
 
 def store_message_verdicts(store: TableStore, verdicts: DataFrame, write_id: str) -> DataFrame:
     """Write one run's message verdicts, stored rows, points and quarantine."""
-    fresh = _new_only(store, MESSAGE_OUTCOMES, verdicts, ["topic", "partition", "offset"])
-    store.append(MESSAGE_OUTCOMES, fresh, write_id, ts_col="broker_time")
-    outcomes = store.read_write(MESSAGE_OUTCOMES, write_id, verdicts.schema)
-    for table in K.STORED_TABLES:
-        store.append(table, I.stored_rows(outcomes, table), write_id)
-    store.append(QUARANTINE, I.quarantine_rows(outcomes, "sensor_messages"), write_id, ts_col="received_at")
-    write_points(store, I.timeseries_points(outcomes), write_id)
-    return outcomes
+    return store_verdicts(store, verdicts, write_id, MESSAGES, lambda outcomes: write_points(store, I.timeseries_points(outcomes), write_id))
 
 
 def points_dir(store: TableStore) -> str:
@@ -123,7 +133,9 @@ def write_points(store: TableStore, points: DataFrame, write_id: str) -> None:
 
 
 def read_points(store: TableStore) -> DataFrame:
-    return store.spark.read.parquet(points_dir(store)).drop("write")
+    """The points of all finished message ingests."""
+    finished = (store.manifest(MESSAGE_OUTCOMES) or {}).get("writes", [])
+    return store.spark.read.parquet(points_dir(store)).where(F.col("write").isin(finished)).drop("write")
 
 
 # -- jobs ------------------------------------------------------------------
@@ -134,8 +146,7 @@ def run_reading_ingest(spark: SparkSession, root: str, store: str | None = None,
     ts = TableStore(spark, store or new_work_dir(spark, "ingest-batches"))
     t = Tables(spark, root)
     verdicts = I.reading_verdicts(t.reading_batches, t.sensors, as_of)
-    wid = write_id or default_write_id("batch", table_path(root, "reading_batches"), as_of)
-    store_reading_verdicts(ts, verdicts, wid)
+    store_reading_verdicts(ts, verdicts, new_write_id(READINGS, write_id))
     return ts
 
 
@@ -181,8 +192,7 @@ def run_message_ingest(spark: SparkSession, root: str, store: str | None = None,
     ts = TableStore(spark, store or new_work_dir(spark, "ingest-messages"))
     t = Tables(spark, root)
     verdicts = I.message_verdicts(t.sensor_messages, t.sensors, as_of)
-    wid = write_id or default_write_id("batch", table_path(root, "sensor_messages"), as_of)
-    store_message_verdicts(ts, verdicts, wid)
+    store_message_verdicts(ts, verdicts, new_write_id(MESSAGES, write_id))
     return ts
 
 
@@ -206,10 +216,14 @@ def assign_ids(spark: SparkSession, root: str, as_of=K.DEFAULT_AS_OF) -> DataFra
     return v.where(F.col("id").isNotNull()).select("batch_id", "position", "target_table", "id", "created_at")
 
 
-def timeseries_points(spark: SparkSession, root: str, as_of=K.DEFAULT_AS_OF) -> DataFrame:
-    """The points the message ingest writes (computed, not written)."""
-    t = Tables(spark, root)
-    return I.timeseries_points(I.message_verdicts(t.sensor_messages, t.sensors, as_of))
+def timeseries_points(spark: SparkSession, root: str, as_of=K.DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """Write the points of all messages, partitioned by measurement and date, and return them as stored."""
+    configure(spark)
+    t, ts = Tables(spark, root), TableStore(spark, store or new_work_dir(spark, "points"))
+    points, write_id = I.timeseries_points(I.message_verdicts(t.sensor_messages, t.sensors, as_of)), new_write_id("points")
+    write_points(ts, points, write_id)
+    written = spark.read.schema(points.schema.add("write", "string")).parquet(points_dir(ts))
+    return written.where(F.col("write") == write_id).select(*points.columns)
 
 
 def quarantine_summary(spark: SparkSession, root: str, as_of=K.DEFAULT_AS_OF) -> DataFrame:

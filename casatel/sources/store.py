@@ -2,16 +2,16 @@
 
 Layout of one table under a store folder:
 
-    {store}/{table}/data/{write_id}/month=YYYY_MM/part-*.parquet
+    {store}/{table}/data/{write_id}.{attempt}/month=YYYY_MM/part-*.parquet
     {store}/{table}/_manifest/{version:08d}.json
 
 A manifest lists, per month, the data folders that hold the month's rows,
 and the write ids already committed. Readers take the newest manifest, so a
 rewrite (retention, purge, compaction) writes its new months first and then
 publishes one new manifest: the old layout stays readable until the new one
-is complete, and no job overwrites files it is reading. Appends with a write
-id already committed are skipped, which makes reruns and micro-batch replays
-idempotent. Unchanged months keep their folders, so a rewrite touches only the
+is complete, and no job overwrites files it is reading. Each append writes a
+folder of its own; one with a write id that was used before replaces that write's
+rows, so a replayed micro-batch is consumed again and still counts once. Unchanged months keep their folders, so a rewrite touches only the
 affected months.
 """
 
@@ -115,16 +115,17 @@ class TableStore:
             m = {k: v for k, v in m.items() if k in wanted}
         return m
 
-    def read(self, table: str, schema: T.StructType, months=None) -> DataFrame:
-        """Rows of the current version; `months` limits the scan to those months."""
-        dirs = [f"{self._table_dir(table)}/{d}" for ds in self.month_dirs(table, months).values() for d in ds]
+    def read(self, table: str, schema: T.StructType, months=None, but: str | None = None) -> DataFrame:
+        """Rows of the current version; `months` limits the scan to those months, `but` leaves out one write's rows."""
+        layout = self._without({"months": self.month_dirs(table, months)}, [but] if but else [])
+        dirs = [f"{self._table_dir(table)}/{d}" for ds in layout.values() for d in ds]
         if not dirs:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*dirs)
 
     def read_write(self, table: str, write_id: str, schema: T.StructType) -> DataFrame:
         """Rows one write added (for reading back what a job just stored)."""
-        prefix = f"data/{write_id}/"
+        prefix = f"data/{write_id}."
         dirs = [f"{self._table_dir(table)}/{d}" for ds in self.month_dirs(table).values() for d in ds
                 if d.startswith(prefix)]
         if not dirs:
@@ -147,17 +148,40 @@ class TableStore:
                 months[name[len("month="):]] = f"data/{write_id}/{name}"
         return months
 
-    def append(self, table: str, df: DataFrame, write_id: str, ts_col: str = "timestamp") -> bool:
-        """Append rows by month under a write id; False if that id was committed before."""
+    def write(self, table: str, df: DataFrame, write_id: str, ts_col: str = "timestamp") -> dict[str, str]:
+        """Write df's rows by month without publishing them; returns each month's folder."""
+        return self._write_months(table, df, f"{write_id}.{uuid.uuid4().hex[:8]}", ts_col, None)
+
+    def read_unpublished(self, table: str, months: dict[str, str], schema: T.StructType) -> DataFrame:
+        dirs = [f"{self._table_dir(table)}/{d}" for d in months.values()]
+        return self.spark.read.schema(schema).parquet(*dirs) if dirs else self.spark.createDataFrame([], schema)
+
+    def commit(self, table: str, write_id: str, new: dict[str, str]) -> None:
+        """Publish written months as the rows of this write id, in place of any that it had."""
         current = self.manifest(table)
-        if current and write_id in current.get("writes", []):
-            return False
-        new = self._write_months(table, df, write_id, ts_col, None)
-        months = {k: list(v) for k, v in (current or {}).get("months", {}).items()}
+        layout = self._without(current, [write_id])
         for m, d in new.items():
-            months.setdefault(m, []).append(d)
-        self._publish(table, months, (current or {}).get("writes", []) + [write_id], current)
-        return True
+            layout.setdefault(m, []).append(d)
+        writes = [w for w in (current or {}).get("writes", []) if w != write_id]
+        self._publish(table, layout, [*writes, write_id], current)
+
+    def append(self, table: str, df: DataFrame, write_id: str, ts_col: str = "timestamp") -> None:
+        """Append rows by month; a write id that was used before has its rows replaced, as a replay needs."""
+        self.commit(table, write_id, self.write(table, df, write_id, ts_col))
+
+    @staticmethod
+    def _without(manifest: dict | None, write_ids) -> dict[str, list[str]]:
+        """The months and folders of a manifest without those of some writes."""
+        gone = tuple(f"data/{w}." for w in write_ids)
+        layout = {k: [d for d in v if not d.startswith(gone)] for k, v in (manifest or {}).get("months", {}).items()}
+        return {k: v for k, v in layout.items() if v}
+
+    def roll_back(self, table: str, prefix: str, committed) -> None:
+        """Take back the writes with this prefix that are not in `committed`: a run that broke off left them."""
+        current = self.manifest(table) or {}
+        broken = [w for w in current.get("writes", []) if w.startswith(prefix) and w not in committed]
+        if broken:
+            self._publish(table, self._without(current, broken), [w for w in current["writes"] if w not in broken], current)
 
     def replace_months(self, table: str, df: DataFrame, months, ts_col: str = "timestamp",
                        sort_cols: list | None = None, write_id: str | None = None) -> None:

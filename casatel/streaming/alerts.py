@@ -75,6 +75,7 @@ def stream_sustained_alerts(spark: SparkSession, root: str, store: str | None =
     """Sustained temperature alerts over stored readings as they arrive."""
     streaming_session(spark)
     ts = TableStore(spark, store or new_work_dir(spark, "stream-alerts"))
+    checkpoint = checkpoint or f"{ts.path}/_checkpoints/alerts"
     rows = stream_table(spark, source_path or table_path(root, "temperature_readings"), "temperature_readings",
                         max_files_per_trigger)
     rows = rows.where(F.col("sensor_id").isNotNull()).withWatermark("timestamp", delay)
@@ -88,10 +89,10 @@ def stream_sustained_alerts(spark: SparkSession, root: str, store: str | None =
     )
 
     def write_epoch(df: DataFrame, epoch_id: int) -> None:
-        ts.append(ALERTS, df, epoch_write_id(epoch_id), ts_col="run_start")
+        ts.append(ALERTS, df, epoch_write_id(ts, "alerts", checkpoint, epoch_id), ts_col="run_start")
 
     writer = alerts.writeStream.outputMode("append").foreachBatch(write_epoch).option(
-        "checkpointLocation", checkpoint or f"{ts.path}/_checkpoints/alerts"
+        "checkpointLocation", checkpoint
     )
     run_to_end(writer, f"sustained_alerts_{abs(hash(ts.path)) % 10**8}")
     return ts.read(ALERTS, SUSTAINED_ALERTS)

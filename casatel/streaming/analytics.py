@@ -56,6 +56,7 @@ def stream_window_analytics(spark: SparkSession, root: str, store: str | None =
     watermark passes its end and appended to the metrics table."""
     streaming_session(spark)
     ts = TableStore(spark, store or new_work_dir(spark, "stream-windows"))
+    checkpoint = checkpoint or f"{ts.path}/_checkpoints/windows"
     rows = stored_reading_stream(spark, root, paths, max_files_per_trigger).withWatermark("timestamp", delay)
     win = F.window("timestamp", f"{int(size_minutes)} minutes")
     agg = rows.groupBy("sensor_type", "sensor_id", win.alias("w")).agg(
@@ -72,10 +73,10 @@ def stream_window_analytics(spark: SparkSession, root: str, store: str | None =
             F.col("row_count").alias("total_count"),
         )
         metrics = window_metric_rows(closed)
-        ts.append(ANALYTICS_TABLE, metrics, epoch_write_id(epoch_id), ts_col="window_start")
+        ts.append(ANALYTICS_TABLE, metrics, epoch_write_id(ts, "windows", checkpoint, epoch_id), ts_col="window_start")
 
     writer = agg.writeStream.outputMode("append").foreachBatch(write_epoch).option(
-        "checkpointLocation", checkpoint or f"{ts.path}/_checkpoints/windows"
+        "checkpointLocation", checkpoint
     )
     run_to_end(writer, f"window_analytics_{abs(hash(ts.path)) % 10**8}")
     return ts.read(ANALYTICS_TABLE, METRIC_SCHEMA)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casatel.session import configure
+from casatel.sources.store import TableStore
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -20,8 +23,10 @@ def streaming_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def epoch_write_id(epoch_id: int) -> str:
-    return f"epoch-{int(epoch_id):010d}"
+def epoch_write_id(store: TableStore, job: str, checkpoint: str, epoch_id: int) -> str:
+    """Names one micro-batch of one query: Spark keeps the query's own id in its checkpoint."""
+    query = json.loads(store.fs.read_text(f"{checkpoint}/metadata"))["id"]
+    return f"{job}-epoch-{query}-{int(epoch_id):010d}"
 
 
 def run_to_end(writer, name: str):

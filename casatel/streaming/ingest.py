@@ -46,6 +46,7 @@ def stream_ingest_reading_batches(spark: SparkSession, root: str, store: str | N
     """
     streaming_session(spark)
     ts = TableStore(spark, store or new_work_dir(spark, "stream-batches"))
+    checkpoint = checkpoint or f"{ts.path}/_checkpoints/reading_batches"
     sensors = Tables(spark, root).sensors
     source = stream_table(spark, source_path or table_path(root, "reading_batches"), "reading_batches",
                           max_files_per_trigger)
@@ -54,17 +55,15 @@ def stream_ingest_reading_batches(spark: SparkSession, root: str, store: str | N
     def write_epoch(df: DataFrame, epoch_id: int) -> None:
         started = time.time()
         verdicts = I.reading_verdicts(df, sensors, as_of, dedupe=False)
-        wid = epoch_write_id(epoch_id)
-        ts.append(PI.READING_OUTCOMES, verdicts, wid, ts_col="received_at")
-        outcomes = ts.read_write(PI.READING_OUTCOMES, wid, verdicts.schema)
-        for table in K.STORED_TABLES:
-            ts.append(table, I.stored_rows(outcomes, table), wid)
-        ts.append(PI.QUARANTINE, I.quarantine_rows(outcomes, "reading_batches"), wid, ts_col="received_at")
-        ts.append(MICRO_BATCH_LOG, micro_batch_log_row(outcomes, epoch_id, time.time() - started), wid,
-                  ts_col="received_at")
+        wid = epoch_write_id(ts, PI.READINGS, checkpoint, epoch_id)
+
+        def log(outcomes: DataFrame) -> None:
+            ts.append(MICRO_BATCH_LOG, micro_batch_log_row(outcomes, epoch_id, time.time() - started), wid, ts_col="received_at")
+
+        PI.store_verdicts(ts, verdicts, wid, PI.READINGS, log)
 
     writer = fresh.writeStream.foreachBatch(write_epoch).option(
-        "checkpointLocation", checkpoint or f"{ts.path}/_checkpoints/reading_batches"
+        "checkpointLocation", checkpoint
     )
     run_to_end(writer, f"ingest_reading_batches_{abs(hash(ts.path)) % 10**8}")
     return PI.reading_outcomes(ts)
@@ -78,6 +77,7 @@ def stream_ingest_messages(spark: SparkSession, root: str, store: str | None = N
     into the stored tables, the points and the quarantine."""
     streaming_session(spark)
     ts = TableStore(spark, store or new_work_dir(spark, "stream-messages"))
+    checkpoint = checkpoint or f"{ts.path}/_checkpoints/sensor_messages"
     sensors = Tables(spark, root).sensors
     if source is None:
         source = stream_table(spark, source_path or table_path(root, "sensor_messages"), "sensor_messages",
@@ -85,16 +85,10 @@ def stream_ingest_messages(spark: SparkSession, root: str, store: str | None = N
 
     def write_epoch(df: DataFrame, epoch_id: int) -> None:
         verdicts = I.message_verdicts(df, sensors, as_of)
-        wid = epoch_write_id(epoch_id)
-        ts.append(PI.MESSAGE_OUTCOMES, verdicts, wid, ts_col="broker_time")
-        outcomes = ts.read_write(PI.MESSAGE_OUTCOMES, wid, verdicts.schema)
-        for table in K.STORED_TABLES:
-            ts.append(table, I.stored_rows(outcomes, table), wid)
-        ts.append(PI.QUARANTINE, I.quarantine_rows(outcomes, "sensor_messages"), wid, ts_col="received_at")
-        PI.write_points(ts, I.timeseries_points(outcomes), wid)
+        PI.store_message_verdicts(ts, verdicts, epoch_write_id(ts, PI.MESSAGES, checkpoint, epoch_id))
 
     writer = source.writeStream.foreachBatch(write_epoch).option(
-        "checkpointLocation", checkpoint or f"{ts.path}/_checkpoints/sensor_messages"
+        "checkpointLocation", checkpoint
     )
     run_to_end(writer, f"ingest_messages_{abs(hash(ts.path)) % 10**8}")
     return PI.message_outcomes(ts)
