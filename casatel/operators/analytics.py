@@ -205,8 +205,8 @@ def hourly_motion_trends(motion: DataFrame, as_of=K.DEFAULT_AS_OF, hours: float
     return _hourly_motion(motion, cond)
 
 
-def location_value_trends(temperature: DataFrame, humidity: DataFrame, sensors: DataFrame,
-                          as_of=K.DEFAULT_AS_OF, hours: float = 24) -> DataFrame:
+def values_by_location(temperature: DataFrame, humidity: DataFrame, sensors: DataFrame,
+                       as_of=K.DEFAULT_AS_OF, hours: float = 24) -> DataFrame:
     """Hourly value trends since as_of - hours (no upper bound) with registry location.
 
     Aggregates first, then joins the registry: its key is unique, so the inner
@@ -218,17 +218,27 @@ def location_value_trends(temperature: DataFrame, humidity: DataFrame, sensors:
         _hourly_values(humidity, "humidity", cond, names)
     )
     out = with_location(agg, sensors)
-    return out.select("sensor_type", "sensor_id", "location", "hour", *names).orderBy(
-        "hour", "sensor_type", "sensor_id"
-    )
+    return out.select("sensor_type", "sensor_id", "location", "hour", *names)
 
 
-def location_motion_trends(motion: DataFrame, sensors: DataFrame, as_of=K.DEFAULT_AS_OF,
-                           hours: float = 24) -> DataFrame:
+def location_value_trends(temperature: DataFrame, humidity: DataFrame, sensors: DataFrame,
+                          as_of=K.DEFAULT_AS_OF, hours: float = 24) -> DataFrame:
+    """`values_by_location` in order of time."""
+    return values_by_location(temperature, humidity, sensors, as_of, hours).orderBy("hour", "sensor_type", "sensor_id")
+
+
+def motion_by_location(motion: DataFrame, sensors: DataFrame, as_of=K.DEFAULT_AS_OF,
+                       hours: float = 24) -> DataFrame:
     """Hourly motion trends since as_of - hours (no upper bound) with registry location."""
     agg = _hourly_motion(motion, F.col(TS) >= minus_hours(as_of, hours))
     out = with_location(agg, sensors)
-    return out.select("sensor_id", "location", "hour", "total_events", "activity_rate").orderBy("hour", "sensor_id")
+    return out.select("sensor_id", "location", "hour", "total_events", "activity_rate")
+
+
+def location_motion_trends(motion: DataFrame, sensors: DataFrame, as_of=K.DEFAULT_AS_OF,
+                           hours: float = 24) -> DataFrame:
+    """`motion_by_location` in order of time."""
+    return motion_by_location(motion, sensors, as_of, hours).orderBy("hour", "sensor_id")
 
 
 HOUR_LABELS = tuple(f"{h:02d}:00" for h in range(24))

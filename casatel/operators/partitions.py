@@ -52,11 +52,15 @@ def rows_outside_partitions(tables: dict[str, DataFrame], start=K.DEFAULT_CALEND
                             months: int = K.DEFAULT_CALENDAR_MONTHS) -> DataFrame:
     """Rows whose month is not a calendar month of their table."""
     keys = calendar_months(start, months)
+    ts = F.col("timestamp")
+    outside = ts.isNotNull()
+    if keys:  # the calendar has no gaps, so its two ends bound it
+        outside = (ts < month_bounds(F.lit(keys[0]))[0]) | (ts >= month_bounds(F.lit(keys[-1]))[1])
     out = None
     for name, df in tables.items():
-        part = df.select(
-            F.lit(name).alias("table_name"), "id", "sensor_id", "timestamp", month_key(F.col("timestamp")).alias("month")
-        ).where(~F.col("month").isin(keys))
+        part = df.where(outside).select(
+            F.lit(name).alias("table_name"), "id", "sensor_id", "timestamp", month_key(ts).alias("month")
+        )
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -55,11 +55,13 @@ def location_motion_trends(spark: SparkSession, root: str, as_of=K.DEFAULT_AS_OF
 
 
 def activity_heatmap(spark: SparkSession, root: str, as_of=K.DEFAULT_AS_OF, hours: float = 24) -> DataFrame:
-    return A.activity_heatmap(location_motion_trends(spark, root, as_of, hours))
+    t = Tables(spark, root)
+    return A.activity_heatmap(A.motion_by_location(t.motion_events, t.sensors, as_of, hours))
 
 
 def activity_summary(spark: SparkSession, root: str, as_of=K.DEFAULT_AS_OF, hours: float = 24) -> DataFrame:
-    return A.activity_summary(location_motion_trends(spark, root, as_of, hours))
+    t = Tables(spark, root)
+    return A.activity_summary(A.motion_by_location(t.motion_events, t.sensors, as_of, hours))
 
 
 def range_average(spark: SparkSession, root: str, start=DEC_2024, end=JAN_2025,

@@ -31,8 +31,9 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (spark.checkpoint.dir).
 
-    When the session names none (a local test session), a fresh folder under
-    the system temp directory is made and registered as the checkpoint dir.
+    When a local session names none, a fresh folder under the system temp
+    directory is made and registered as the checkpoint dir. On a cluster that
+    folder would differ between machines, so a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -42,6 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines share")
         configured = tempfile.mkdtemp(prefix="casatel-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
