@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-_CACHE = 400_000
+_SPECIAL = "<|"  # how special tokens begin
+_LONG_SPACE = re.compile(r"\s{1000}")
 # How byte-level BPE tokenizers split text into words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -27,16 +28,11 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 class Encoder:
-    """A byte-level BPE tokenizer that remembers the ids of words.
-
-    Such a tokenizer starts a new word at every single space, so the ids of a text are those of its
-    parts between spaces. Texts with a space between white space are encoded in one piece."""
+    """The ids of whole texts under a tokenizer; a quicker library does the work where it gives the same ids."""
 
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(spec)
-        self.known: dict[str, bytes] = {}
-
         self.ranked = self._ranked(json.loads(spec))
 
     @staticmethod
@@ -50,29 +46,20 @@ class Encoder:
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
         special = {t["content"] for t in spec.get("added_tokens", [])}
+        if not all(t.startswith(_SPECIAL) for t in special):
+            return None
         ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in special}
-        return tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-    def _raw(self, texts: list[str]) -> list[bytes]:
-        if self.ranked and not any("<|" in t for t in texts):
-            return [array("I", self.ranked.encode_ordinary(t)).tobytes() for t in texts]
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={_SPECIAL: len(vocabulary)})
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        found: list[bytes] = []
+        found = []
         for text in texts:
-            text = text or ""
-            if re.search(r"\s \s", text):
-                found += self._raw([text])
-                continue
-            first, *later = text.split(" ")
-            if missing := [w for w in set(later) if w not in self.known]:
-                if len(self.known) + len(missing) > _CACHE:
-                    self.known.clear()
-                    missing = list(set(later))
-                self.known.update(zip(missing, self._raw([" " + w for w in missing]), strict=True))
-            found.append((self._raw([first])[0] if first else b"") + b"".join(map(self.known.__getitem__, later)))
+            # Texts with special tokens, and white space too long for the quicker library's pattern, take the plain way.
+            if self.ranked and text and _SPECIAL not in text and not _LONG_SPACE.search(text):
+                found.append(self.ranked.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes())
+            else:
+                found.append(array("I", self.tokenizer.encode(text or "", add_special_tokens=False).ids).tobytes())
         return found
 
     def sizes(self) -> np.ndarray:

@@ -13,7 +13,7 @@ from casatel.llm.lines import drop_repeated_lines
 from casatel.llm.near_duplicates import keep_one_of_each, near_duplicate_groups
 from casatel.llm.packing import best_fill, pack, plan_packing
 from casatel.llm.pages import extract_text
-from casatel.llm.tokens import count_section_tokens, read_tokenizer
+from casatel.llm.tokens import Encoder, count_section_tokens, read_tokenizer
 
 SCHEMA = "doc_id long, text string, n_lines string, version string"
 PASSAGE = " ".join(f"word{i}" for i in range(40))
@@ -70,6 +70,14 @@ def test_pieces_give_back_every_text_in_full_sequences(docs):
     assert sum(r.n_tokens for r in sections) == len(plain.encode(ROWS[-1][1], add_special_tokens=False).ids)
 
 
+def test_encoder_gives_the_ids_of_the_plain_tokenizer():
+    spec = read_tokenizer()
+    plain = Tokenizer.from_str(spec)
+    texts = [None, "", " ", "a  b \t\n c's", "x" + " " * 3000 + "y", "one <|endoftext|> two", "é\u2003日本語 ²½\x00\x85", "z" * 20_000]
+    for text, ids in zip(texts, Encoder(spec).encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
+
+
 def test_best_fill_reaches_the_best_sum():
     assert sum(n * c for n, c in best_fill(100, {60: 5, 33: 2, 7: 1}).items()) == 100
     assert best_fill(10, {11: 4}) == {} and plan_packing({}, 8) == []
