@@ -1,7 +1,8 @@
 """Katz back-off n-gram language model of a corpus, and the scores of texts under it.
 
-Counts of n-grams are discounted by Good-Turing estimates. What the discounts free in a
-context goes to the words never seen there, in proportion to their probability in the
+Counts of n-grams are discounted by Good-Turing estimates; where all counts of a context are
+too high for these, each loses half an occurrence. What the discounts free in a context
+goes to the words never seen there, in proportion to their probability in the
 context without its first word; the back-off weight normalises this exactly. Single
 words use add-one counts with one more word for all unknown ones. A text's tokens are its
 words, between ASCII white space and with A-Z in lower case, and then one end token.
@@ -115,8 +116,10 @@ def train(docs: DataFrame, order: int = 2, text_col: str = "text") -> Model:
         factor = F.lit(1.0)
         for r, d in enumerate(discounts(seen), 1):
             factor = F.when(F.col("times") == r, F.lit(d)).otherwise(factor)
-        totals = grams.groupBy("context").agg(F.sum("times").alias("total"))
-        grams.join(totals, "context").select("context", "shorter", "word", "times", (factor * F.col("times") / F.col("total")).alias("p")).write.parquet(f"{model.grams}/order={n}")
+        totals = grams.groupBy("context").agg(F.sum("times").alias("total"), F.min("times").alias("least"))
+        # Every context must free something, or no unseen word could follow it.
+        left = F.when(F.col("least") > DISCOUNTED, F.col("times") - 0.5).otherwise(factor * F.col("times"))
+        grams.join(totals, "context").select("context", "shorter", "word", "times", (left / F.col("total")).alias("p")).write.parquet(f"{model.grams}/order={n}")
         # An n-gram that was seen was also seen without its first word, so its lower probability needs no backing off.
         lower = spark.read.parquet(f"{model.grams}/order={n - 1}").select(F.col("context").alias("shorter"), "word", F.col("p").alias("lower"))
         held = spark.read.parquet(f"{model.grams}/order={n}").join(lower, ["shorter", "word"]).groupBy("context").agg(F.sum("p").alias("held"), F.sum("lower").alias("lower"))

@@ -20,10 +20,11 @@ def plain_katz(train, texts):
         pairs.update(zip(["<s>", *x], x))
     n, v = sum(words.values()), len(words)
     d = katz.discounts(Counter(pairs.values()))
-    totals = Counter()
+    totals, least = Counter(), {}
     for (h, _), c in pairs.items():
         totals[h] += c
-    seen = {(h, w): c * (d[c - 1] if c <= 5 else 1) / totals[h] for (h, w), c in pairs.items()}
+        least[h] = min(c, least.get(h, c))
+    seen = {(h, w): (c - 0.5 if least[h] > 5 else c * (d[c - 1] if c <= 5 else 1)) / totals[h] for (h, w), c in pairs.items()}
     single = lambda w: (words[w] + 1) / (n + v + 1)
 
     def p(h, w):
@@ -50,6 +51,16 @@ def test_katz_scores_match_the_definition(spark):
     assert katz.score(docs.limit(0), katz.train(docs.limit(0))).count() == 0
 
 
+def test_unseen_words_after_a_context_of_high_counts_only(spark):
+    train, texts = ["red fox"] * 7 + ["red hen"] * 6 + ["a cat"], ["red cat", "red fox", "red new"]
+    rows = lambda found: spark.createDataFrame([(i, t, "extra") for i, t in enumerate(found)], SCHEMA)
+    scores = {r.doc_id: r.score for r in katz.score(rows(texts), katz.train(rows(train), order=2)).collect()}
+    assert all(abs(scores[i] - e) < 1e-6 for i, e in enumerate(plain_katz(train, texts)))
+    assert min(scores.values()) > -6
+    longer = katz.score(rows(texts), katz.train(rows(train), order=3)).collect()
+    assert min(r.score for r in longer) > -8
+
+
 def test_longer_contexts_give_a_probability(spark):
     docs = spark.createDataFrame([(i, t, "extra") for i, t in TEXTS], SCHEMA)
     rows = katz.score(docs, katz.train(docs, order=3)).collect()
