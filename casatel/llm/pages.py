@@ -1,9 +1,9 @@
 """Main text of web pages, found by what the pages of a host have in common.
 
-Each page names the container that holds most of its running text, as a path of
-tags and classes without numbers. Spark counts these votes per host. Each page is
-then extracted from the path with the most votes on its host; a page that has nothing
-there uses its own best container."""
+Each page names the container that holds all of its running text outside page furniture,
+as a path of tags and classes without numbers. Spark counts these votes per host. Each page
+is then extracted from the path with the most votes on its host; a page that has running
+text elsewhere uses its own container, so that none is lost."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -100,18 +101,25 @@ def blocks_of(page: str) -> Iterator[Block]:
 
 
 def best_path(blocks: list[Block]) -> tuple[str, ...] | None:
-    """The deepest container that holds more than half of the page's running text (text without links)."""
-    weights: Counter = Counter()
-    for path, text, linked in blocks:
-        for depth in range(len(path) + 1):
-            weights[path[:depth]] += max(len(text) - 2 * linked, 0)
-    total = weights[()]
-    return max((p for p, w in weights.items() if 2 * w > total), key=lambda p: (len(p), weights[p]), default=None) if total else None
+    """The outermost article or main around all of the page's running text (text without links), or else the deepest container around it.
+
+    If more than half of it is in a `main` element, the rest counts as furniture, as that element stands for all content of a page."""
+    running = [(path, len(text) - 2 * linked) for path, text, linked in blocks if len(text) > 2 * linked]
+    tags = {path: [label.partition(".")[0] for label in path] for path, _ in running}
+    if 2 * sum(n for path, n in running if "main" in tags[path]) > sum(n for _, n in running):
+        running = [(path, n) for path, n in running if "main" in tags[path]]
+    if not running:
+        return None
+    shared = tuple(commonprefix([path for path, _ in running]))
+    depth = next((i for i, tag in enumerate(tags[running[0][0]][: len(shared)], 1) if tag in ("article", "main")), len(shared))
+    return shared[:depth]
 
 
 def text_under(blocks: list[Block], path: tuple[str, ...]) -> str:
-    """The blocks under the path, or under the page's own best path if it has none there, one per line."""
-    chosen = path if path and any(b[0][: len(path)] == path for b in blocks) else best_path(blocks) or ()
+    """The blocks under the path, one per line, or under the page's own best path if that is not inside."""
+    own = best_path(blocks)
+    inside = any(b[0][: len(path)] == path for b in blocks) if own is None else own[: len(path)] == path
+    chosen = path if path and inside else own or ()
     return "\n".join(b[1] for b in blocks if b[0][: len(chosen)] == chosen)
 
 
