@@ -1,15 +1,12 @@
 """Finding passages of benchmark items inside documents.
 
 A document is compared with an item through windows of as many words as the item
-has, laid where both share a five-word shingle. Windows and items get 64-bit
-SimHash fingerprints of their shingles. Two fingerprints that differ in at most 15
-bits agree in at least one of their 16 hex digits, so joining on (size, digit
-place, digit) meets every pair within that radius. The pairs that pass are
-verified by exact weighted Jaccard similarity, a shingle's weight being how often
-it occurs.
+has, laid where both share a five-word shingle. A join on the shingles gives the exact
+weighted Jaccard similarity of every window and item that have one in common, a
+shingle's weight being how often it occurs.
 
 Everything runs as DataFrame operations. Windows with the same words, in however
-many documents, are fingerprinted and verified once."""
+many documents, are compared once."""
 
 from __future__ import annotations
 
@@ -18,9 +15,6 @@ from pyspark.sql import functions as F
 
 from casatel.llm.storage import stored
 
-RADIUS = 15
-_DIGITS = 16
-
 
 def _words(text: str) -> Column:
     """Lower-case words between ASCII white space."""
@@ -40,24 +34,6 @@ def _shingled(pieces: DataFrame, keys: list[str], size: int) -> DataFrame:
     )
 
 
-def _fingerprints(shingles: DataFrame, keys: list[str]) -> DataFrame:
-    """SimHash per key: bit i is set if the shingles that have it set weigh more than half.
-
-    One 64-bit sum counts bits i and i + 32 in its lower and upper half."""
-    lanes = [F.sum(F.shiftrightunsigned("shingle", i).bitwiseAND(0x100000001) * F.col("weight")).alias(f"lane{i}") for i in range(32)]
-    sums = shingles.groupBy(*keys).agg(F.sum("weight").alias("total"), *lanes)
-    bits = F.lit(0).cast("long")
-    for i in range(32):
-        for half, count in ((0, F.col(f"lane{i}").bitwiseAND(0xFFFFFFFF)), (32, F.shiftrightunsigned(f"lane{i}", 32))):
-            bits = bits.bitwiseOR(F.shiftleft((count * 2 > F.col("total")).cast("long"), i + half))
-    return sums.select(*keys, "total", bits.alias("fingerprint"))
-
-
-def _digits(prints: DataFrame) -> DataFrame:
-    text = F.lpad(F.hex("fingerprint"), _DIGITS, "0")
-    return prints.select("*", F.posexplode(F.split(text, "", _DIGITS)).alias("place", "digit"))
-
-
 def find_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text",
                item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row per document and item found in it: `id_col`, `version` (hash of the text), `item_id`, `similarity`, `start_word`.
@@ -85,19 +61,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, min_si
     found = stored(found.withColumn("content", F.sha2(F.array_join("words", " "), 256)), "benchmark-passages")
     windows = found.groupBy("size", "content").agg(F.any_value("words").alias("words"))
 
-    item_shingles = _shingled(wanted.withColumn("size", F.size("words")), ["size", "item_id"], shingle_words)
-    window_shingles = _shingled(windows, ["size", "content"], shingle_words)
-    item_prints = _fingerprints(item_shingles, ["size", "item_id"])
-    near = (
-        _digits(_fingerprints(window_shingles, ["size", "content"]))
-        .join(_digits(item_prints).withColumnsRenamed({"total": "item_total", "fingerprint": "item_fingerprint"}), ["size", "place", "digit"])
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS)
-        .select("size", "content", "item_id", "total", "item_total").distinct()
-    )
+    total = F.size("words") - (shingle_words - 1)
+    item_keys = ["size", "item_id", "item_version", "item_total"]
+    wanted = wanted.select("item_id", "words", F.size("words").alias("size"), F.xxhash64("words").alias("item_version"), total.alias("item_total")).distinct()
+    window_shingles = _shingled(windows.withColumn("total", total), ["size", "content", "total"], shingle_words)
+    item_shingles = _shingled(wanted, item_keys, shingle_words).withColumnRenamed("weight", "item_weight")
     shared = (
-        near.join(window_shingles, ["size", "content"])
-        .join(item_shingles.withColumnRenamed("weight", "item_weight"), ["size", "item_id", "shingle"])
-        .groupBy("size", "content", "item_id", "total", "item_total").agg(F.sum(F.least("weight", "item_weight")).alias("common"))
+        window_shingles.join(item_shingles, ["size", "shingle"])
+        .groupBy("content", "total", *item_keys).agg(F.sum(F.least("weight", "item_weight")).alias("common"))
         .withColumn("similarity", F.col("common") / (F.col("total") + F.col("item_total") - F.col("common")))
         .where(F.col("similarity") >= min_similarity)
     )

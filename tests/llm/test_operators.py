@@ -43,6 +43,17 @@ def test_benchmark_passages_are_found(spark, docs):
     assert kept.columns == docs.columns and kept.count() == len(ROWS) - 4
 
 
+def test_every_passage_of_the_least_similarity_is_found(spark):
+    """Items of 104 words have 100 shingles, of which two changed words replace ten."""
+    words = lambda i: [f"w{i}x{k}" for k in range(104)]
+    changed = lambda i: " ".join(w if k not in (30, 70) else "other" for k, w in enumerate(words(i)))
+    items = spark.createDataFrame([(i, " ".join(words(i))) for i in range(400)] + [(0, " ".join(words(0)))], "item_id long, text string")
+    docs = spark.createDataFrame([(i, changed(i)) for i in range(400)], "doc_id long, text string")
+    found = find_leaks(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(400)]
+    assert all(abs(r.similarity - 90 / 110) < 1e-9 for r in found)
+
+
 def test_near_copies_form_one_group(docs):
     found = {r.doc_id: r for r in near_duplicate_groups(docs).collect()}
     assert {found[i].class_id for i in (6, 7, 8, 9)} == {6} and found[1].class_id == 1
