@@ -7,9 +7,9 @@ ingest_messages: broker dump -> verdict per message -> the stored tables,
 
 The verdict frame is written once per run and read back, so the decode work
 is done once and the lineage of the later writes starts at stored files.
-Each run has a write id; a write id already committed is skipped, and rows
-already stored by an earlier run over overlapping input are anti-joined out,
-so reruns and restarts store nothing twice.
+Each run has a write id, and its rows count once its verdicts are published.
+Records that another run over overlapping input already took are anti-joined
+out, so reruns, restarts and runs at the same time store nothing twice.
 """
 
 from __future__ import annotations
@@ -45,42 +45,44 @@ def new_write_id(job: str, label: str | None = None) -> str:
     return "-".join(x for x in (job, label, uuid.uuid4().hex[:16]) if x)
 
 
-def _new_only(store: TableStore, table: str, verdicts: DataFrame, keys: list[str], write_id: str) -> DataFrame:
-    """Drop records that another write to this store already took."""
+def _new_only(store: TableStore, table: str, verdicts: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop records that a finished run already took."""
     if not store.has_table(table):
         return verdicts
-    seen = store.read(table, verdicts.schema, but=write_id).select(*keys)
+    seen = store.read(table, verdicts.schema).select(*keys)
     return verdicts.join(seen, keys, "left_anti")
 
 
 def store_verdicts(store: TableStore, verdicts: DataFrame, write_id: str, job: str, write_rest) -> DataFrame:
     """Write one run's verdicts and everything derived from them; returns the verdicts as stored.
 
-    The verdicts are published last. If a run breaks off before, the next one takes back what it
-    left in the other tables and handles its records again, so none is lost or stored twice."""
+    The verdicts are published last, and only then do the run's rows in the other tables count. If a run
+    breaks off before, the next one handles its records again. If another run took some of the records
+    in the meantime, all is written anew without these. So none is lost or stored twice."""
     outcome_table, ts_col, keys = {
         READINGS: (READING_OUTCOMES, "received_at", ["batch_id", "position"]),
         MESSAGES: (MESSAGE_OUTCOMES, "broker_time", ["topic", "partition", "offset"]),
     }[job]
-    committed = set((store.manifest(outcome_table) or {}).get("writes", []))
-    for table in (*K.STORED_TABLES, QUARANTINE, BATCH_LOG):
-        store.roll_back(table, f"{job}-", committed)
-    months = store.write(outcome_table, _new_only(store, outcome_table, verdicts, keys, write_id), write_id, ts_col)
-    outcomes = store.read_unpublished(outcome_table, months, verdicts.schema)
-    for table in K.STORED_TABLES:
-        store.append(table, I.stored_rows(outcomes, table), write_id)
-    store.append(QUARANTINE, I.quarantine_rows(outcomes, "reading_batches" if job == READINGS else "sensor_messages"), write_id, ts_col="received_at")
-    write_rest(outcomes)
-    store.commit(outcome_table, write_id, months)
-    return outcomes
+    source = "reading_batches" if job == READINGS else "sensor_messages"
+    while True:
+        attempt, since = f"{write_id}-{uuid.uuid4().hex[:8]}", store.version(outcome_table)
+        months = store.write(outcome_table, _new_only(store, outcome_table, verdicts, keys), attempt, ts_col)
+        outcomes = store.read_unpublished(outcome_table, months, verdicts.schema)
+        for table in K.STORED_TABLES:
+            store.append(table, I.stored_rows(outcomes, table), attempt, part_of=outcome_table)
+        store.append(QUARANTINE, I.quarantine_rows(outcomes, source), attempt, ts_col="received_at", part_of=outcome_table)
+        write_rest(outcomes, attempt)
+        while (now := store.version(outcome_table)) == since or _new_only(store, outcome_table, outcomes, keys).count() == outcomes.count():
+            if store.commit(outcome_table, attempt, months, version=now):
+                return outcomes
 
 
 def store_reading_verdicts(store: TableStore, verdicts: DataFrame, write_id: str) -> DataFrame:
     """Write one run's reading verdicts, stored rows, quarantine and batch log."""
     started = time.time()
 
-    def log(outcomes: DataFrame) -> None:
-        store.append(BATCH_LOG, batch_log_rows(outcomes, time.time() - started), write_id, ts_col="received_at")
+    def log(outcomes: DataFrame, attempt: str) -> None:
+        store.append(BATCH_LOG, batch_log_rows(outcomes, time.time() - started), attempt, ts_col="received_at", part_of=READING_OUTCOMES)
 
     return store_verdicts(store, verdicts, write_id, READINGS, log)
 
@@ -110,7 +112,7 @@ BATCH_LOG_COLUMNS = ("batch_id", "received_at", "batch_size", "stored_count", "e
 
 def store_message_verdicts(store: TableStore, verdicts: DataFrame, write_id: str) -> DataFrame:
     """Write one run's message verdicts, stored rows, points and quarantine."""
-    return store_verdicts(store, verdicts, write_id, MESSAGES, lambda outcomes: write_points(store, I.timeseries_points(outcomes), write_id))
+    return store_verdicts(store, verdicts, write_id, MESSAGES, lambda outcomes, attempt: write_points(store, I.timeseries_points(outcomes), attempt))
 
 
 def points_dir(store: TableStore) -> str:

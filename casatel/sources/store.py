@@ -6,7 +6,9 @@ Layout of one table under a store folder:
     {store}/{table}/_manifest/{version:08d}.json
 
 A manifest lists, per month, the data folders that hold the month's rows,
-and the write ids already committed. Readers take the newest manifest, so a
+and the write ids already committed. A run that writes several tables names
+one of them, committed last, in the manifests of the others (`parts`): its rows
+there count once that table lists the run's write id. Readers take the newest manifest, so a
 rewrite (retention, purge, compaction) writes its new months first and then
 publishes one new manifest: the old layout stays readable until the new one
 is complete, and no job overwrites files it is reading. Each append writes a
@@ -32,6 +34,10 @@ from casatel.session import configure
 SNAPSHOT = "*"
 
 
+class Taken(RuntimeError):
+    """Another writer published this version first."""
+
+
 class _FS:
     """Hadoop FileSystem access from the driver (metadata only, never data)."""
 
@@ -71,8 +77,9 @@ class _FS:
         finally:
             out.close()
         dest, _ = self._path(p)
-        if not fs.rename(tpath, dest):
-            raise RuntimeError(f"could not publish {p}: it exists already")
+        # A local file system would replace the file.
+        if fs.exists(dest) or not fs.rename(tpath, dest):
+            raise Taken(f"could not publish {p}: it exists already")
 
     def size_of(self, p: str) -> int:
         path, fs = self._path(p)
@@ -102,23 +109,33 @@ class TableStore:
     def has_table(self, table: str) -> bool:
         return self.manifest(table) is not None
 
-    def _publish(self, table: str, months: dict, writes: list[str], previous: dict | None) -> None:
+    def version(self, table: str) -> int:
+        return (self.manifest(table) or {}).get("version", 0)
+
+    def _publish(self, table: str, months: dict, writes: list[str], previous: dict | None, parts: dict[str, str] | None = None) -> None:
         version = (previous or {}).get("version", 0) + 1
-        body = json.dumps({"version": version, "months": months, "writes": writes}, sort_keys=True)
+        parts = (previous or {}).get("parts", {}) | (parts or {})
+        body = json.dumps({"version": version, "months": months, "writes": writes, "parts": parts}, sort_keys=True)
         self.fs.write_new(f"{self._table_dir(table)}/_manifest/{version:08d}.json", body)
 
+    def _unfinished(self, manifest: dict | None) -> list[str]:
+        """Writes of runs that are still going on or broke off."""
+        parts = (manifest or {}).get("parts", {})
+        finished = {t: set((self.manifest(t) or {}).get("writes", [])) for t in set(parts.values())}
+        return [w for w, t in parts.items() if w not in finished[t]]
+
     # -- reading ---------------------------------------------------------
     def month_dirs(self, table: str, months=None) -> dict[str, list[str]]:
-        m = (self.manifest(table) or {}).get("months", {})
+        manifest = self.manifest(table)
+        m = self._without(manifest, self._unfinished(manifest))
         if months is not None:
             wanted = set(months)
             m = {k: v for k, v in m.items() if k in wanted}
         return m
 
-    def read(self, table: str, schema: T.StructType, months=None, but: str | None = None) -> DataFrame:
-        """Rows of the current version; `months` limits the scan to those months, `but` leaves out one write's rows."""
-        layout = self._without({"months": self.month_dirs(table, months)}, [but] if but else [])
-        dirs = [f"{self._table_dir(table)}/{d}" for ds in layout.values() for d in ds]
+    def read(self, table: str, schema: T.StructType, months=None) -> DataFrame:
+        """Rows of the current version that finished runs wrote; `months` limits the scan to those months."""
+        dirs = [f"{self._table_dir(table)}/{d}" for ds in self.month_dirs(table, months).values() for d in ds]
         if not dirs:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*dirs)
@@ -156,18 +173,28 @@ class TableStore:
         dirs = [f"{self._table_dir(table)}/{d}" for d in months.values()]
         return self.spark.read.schema(schema).parquet(*dirs) if dirs else self.spark.createDataFrame([], schema)
 
-    def commit(self, table: str, write_id: str, new: dict[str, str]) -> None:
-        """Publish written months as the rows of this write id, in place of any that it had."""
-        current = self.manifest(table)
-        layout = self._without(current, [write_id])
-        for m, d in new.items():
-            layout.setdefault(m, []).append(d)
-        writes = [w for w in (current or {}).get("writes", []) if w != write_id]
-        self._publish(table, layout, [*writes, write_id], current)
-
-    def append(self, table: str, df: DataFrame, write_id: str, ts_col: str = "timestamp") -> None:
+    def commit(self, table: str, write_id: str, new: dict[str, str], part_of: str | None = None, version: int | None = None) -> bool:
+        """Publish written months as the rows of this write id, in place of any that it had.
+
+        With `part_of` they count once that table lists the write id. With `version` nothing is
+        published, and the result is False, if the table is no longer at that version."""
+        while True:
+            current = self.manifest(table)
+            if version is not None and version != (current or {}).get("version", 0):
+                return False
+            layout = self._without(current, [write_id])
+            for m, d in new.items():
+                layout.setdefault(m, []).append(d)
+            writes = [w for w in (current or {}).get("writes", []) if w != write_id]
+            try:
+                self._publish(table, layout, [*writes, write_id], current, {write_id: part_of} if part_of else None)
+                return True
+            except Taken:
+                continue
+
+    def append(self, table: str, df: DataFrame, write_id: str, ts_col: str = "timestamp", part_of: str | None = None) -> None:
         """Append rows by month; a write id that was used before has its rows replaced, as a replay needs."""
-        self.commit(table, write_id, self.write(table, df, write_id, ts_col))
+        self.commit(table, write_id, self.write(table, df, write_id, ts_col), part_of)
 
     @staticmethod
     def _without(manifest: dict | None, write_ids) -> dict[str, list[str]]:
@@ -176,24 +203,20 @@ class TableStore:
         layout = {k: [d for d in v if not d.startswith(gone)] for k, v in (manifest or {}).get("months", {}).items()}
         return {k: v for k, v in layout.items() if v}
 
-    def roll_back(self, table: str, prefix: str, committed) -> None:
-        """Take back the writes with this prefix that are not in `committed`: a run that broke off left them."""
-        current = self.manifest(table) or {}
-        broken = [w for w in current.get("writes", []) if w.startswith(prefix) and w not in committed]
-        if broken:
-            self._publish(table, self._without(current, broken), [w for w in current["writes"] if w not in broken], current)
-
     def replace_months(self, table: str, df: DataFrame, months, ts_col: str = "timestamp",
                        sort_cols: list | None = None, write_id: str | None = None) -> None:
-        """Replace the given months with df's rows (months left without rows are dropped)."""
+        """Replace the given months with df's rows (months left without rows are dropped).
+
+        Rows of unfinished runs, which df cannot hold, stay as they are."""
         current = self.manifest(table)
+        unfinished = tuple(f"data/{w}." for w in self._unfinished(current))
         write_id = write_id or f"rewrite-{uuid.uuid4().hex[:12]}"
         new = self._write_months(table, df, write_id, ts_col, sort_cols)
         layout = {k: list(v) for k, v in (current or {}).get("months", {}).items()}
         for m in set(months) | set(new):
-            layout.pop(m, None)
-            if m in new:
-                layout[m] = [new[m]]
+            kept = [d for d in layout.pop(m, []) if d.startswith(unfinished)] + ([new[m]] if m in new else [])
+            if kept:
+                layout[m] = kept
         self._publish(table, layout, (current or {}).get("writes", []) + [write_id], current)
 
     def write_snapshot(self, table: str, df: DataFrame, write_id: str | None = None) -> None:

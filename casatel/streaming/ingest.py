@@ -57,8 +57,9 @@ def stream_ingest_reading_batches(spark: SparkSession, root: str, store: str | N
         verdicts = I.reading_verdicts(df, sensors, as_of, dedupe=False)
         wid = epoch_write_id(ts, PI.READINGS, checkpoint, epoch_id)
 
-        def log(outcomes: DataFrame) -> None:
-            ts.append(MICRO_BATCH_LOG, micro_batch_log_row(outcomes, epoch_id, time.time() - started), wid, ts_col="received_at")
+        def log(outcomes: DataFrame, attempt: str) -> None:
+            row = micro_batch_log_row(outcomes, epoch_id, time.time() - started)
+            ts.append(MICRO_BATCH_LOG, row, attempt, ts_col="received_at", part_of=PI.READING_OUTCOMES)
 
         PI.store_verdicts(ts, verdicts, wid, PI.READINGS, log)
 

@@ -62,6 +62,27 @@ def test_grown_input_and_broken_runs(spark, sf0001, monkeypatch):
     assert TableStore(spark, store).read(PI.QUARANTINE, spark.createDataFrame([], "record_key string").schema).count() == expected.where("outcome = 'quarantined'").count()
 
 
+def test_runs_at_the_same_time_lose_and_repeat_nothing(spark, sf0001, monkeypatch):
+    root, store, whole = new_folder(), new_folder(), new_folder()
+    os.symlink(f"{sf0001}/sensors.parquet", f"{root}/sensors.parquet")
+    spark.read.parquet(f"{sf0001}/reading_batches.parquet").where("batch_id % 2 = 0").write.parquet(f"{root}/reading_batches.parquet")
+    append, started = TableStore.append, []
+
+    def meanwhile(self, name, *args, **kwargs):
+        if name == PI.QUARANTINE and not started:
+            started.append(name)
+            PI.ingest_reading_batches(spark, root, store)
+            PS.compact_monthly_layout(spark, root, store)
+        return append(self, name, *args, **kwargs)
+
+    monkeypatch.setattr(TableStore, "append", meanwhile)
+    found = PI.ingest_reading_batches(spark, sf0001, store)
+    assert spark_rows(found) == spark_rows(PI.ingest_reading_batches(spark, sf0001, whole))
+    assert stored(spark, store) == stored(spark, whole)
+    logs = [PI.read_batch_log(TableStore(spark, path)).drop("processing_time") for path in (store, whole)]
+    assert spark_rows(logs[0]) == spark_rows(logs[1])
+
+
 def test_stream_restarts_after_a_crash_in_a_shared_store(spark, sf0001, monkeypatch):
     store, whole = new_folder(), new_folder()
     with monkeypatch.context() as patch:
