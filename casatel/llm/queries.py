@@ -24,7 +24,7 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under a model of six sevenths of them; the rest is held out to measure it."""
     docs = read(spark, root, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    model = katz.train(docs.where(~held_out))
+    model = katz.train(docs.where(~held_out), order=3)
     return katz.score(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from zlib import crc32
 
 from casatel.llm import katz, toxicity
 
@@ -67,6 +68,17 @@ def test_longer_contexts_give_a_probability(spark):
     assert len(rows) == len(TEXTS) and all(-100 < r.score < 0 for r in rows)
 
 
+def test_scores_of_a_corpus_look_two_words_back(spark, tmp_path):
+    from casatel.llm.queries import language_model_scores  # needs a session
+
+    held_out = [i for i in range(100) if crc32(str(i).encode()) % 7 == 2][:2]
+    train = [i for i in range(100) if crc32(str(i).encode()) % 7 != 2][:40]
+    rows = [*zip(held_out, ["a x b", "a x d"]), *zip(train, ["a x b", "c x d"] * 20)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    scores = {r.doc_id: r.score for r in language_model_scores(spark, str(tmp_path)).collect()}
+    assert scores[held_out[0]] > scores[held_out[1]] + 0.5
+
+
 def test_nearest_examples_equal_a_full_search():
     rng = random.Random(3)
     examples = {}
