@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casatel.llm import katz, toxicity
@@ -13,7 +13,10 @@ from casatel.llm.packing import pack
 from casatel.llm.pages import extract_text
 from casatel.llm.tokens import count_section_tokens, read_tokenizer
 
-HELD_OUT_LABELS = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+def held_out(parts: int) -> Column:
+    """Whether a document is kept from learning: one in `parts`, told by its id; never null."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == 2, F.lit(False))
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -23,9 +26,8 @@ def read(spark: SparkSession, root: str, table: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under a model of six sevenths of them; the rest is held out to measure it."""
     docs = read(spark, root, "documents")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    model = katz.train(docs.where(~held_out), order=3)
-    return katz.score(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    model = katz.train(docs.where(~held_out(7)), order=3)
+    return katz.score(docs, model).select("doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
@@ -48,9 +50,9 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learnt from three quarters of the labels; the rest is held out to measure it."""
     docs, labels = read(spark, root, "documents"), read(spark, root, "labels")
-    index = toxicity.fit(docs, labels.where(~HELD_OUT_LABELS))
+    index = toxicity.fit(docs, labels.where(~held_out(4)))
     scores = toxicity.score(docs, index)
-    return scores.select("doc_id", F.coalesce(HELD_OUT_LABELS, F.lit(False)).alias("held_out"), "score", "predicted", "evidence")
+    return scores.select("doc_id", held_out(4).alias("held_out"), "score", "predicted", "evidence")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

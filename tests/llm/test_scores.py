@@ -6,6 +6,7 @@ from collections import Counter
 from zlib import crc32
 
 from casatel.llm import katz, toxicity
+from casatel.llm.queries import language_model_scores
 
 TEXTS = [(1, "the cat sat on the mat"), (2, "The cat ran"), (3, None), (4, ""), (5, "a dog sat on the mat mat"), (6, "the cat sat")]
 SCHEMA = "doc_id long, text string, score string"
@@ -69,8 +70,6 @@ def test_longer_contexts_give_a_probability(spark):
 
 
 def test_scores_of_a_corpus_look_two_words_back(spark, tmp_path):
-    from casatel.llm.queries import language_model_scores  # needs a session
-
     held_out = [i for i in range(100) if crc32(str(i).encode()) % 7 == 2][:2]
     train = [i for i in range(100) if crc32(str(i).encode()) % 7 != 2][:40]
     rows = [*zip(held_out, ["a x b", "a x d"]), *zip(train, ["a x b", "c x d"] * 20)]
