@@ -11,6 +11,7 @@ from casatel.llm.lines import drop_repeated_lines
 from casatel.llm.near_duplicates import near_duplicate_groups
 from casatel.llm.packing import pack
 from casatel.llm.pages import extract_text
+from casatel.llm.passages import drop_repeated_passages
 from casatel.llm.tokens import count_section_tokens, read_tokenizer
 
 
@@ -69,3 +70,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def section_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every line of every document."""
     return count_section_tokens(read(spark, root, "documents"), read_tokenizer())
+
+
+def unrepeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's number of words and of those in passages that stand earlier, and the digest of the words that stay."""
+    kept = drop_repeated_passages(read(spark, root, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

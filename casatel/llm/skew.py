@@ -1,4 +1,4 @@
-"""Joins whose most frequent keys are split over several tasks."""
+"""Joins in which no task gets all rows of a frequent key."""
 
 from __future__ import annotations
 
@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 def join_split(rows: DataFrame, table: DataFrame, keys: list[str], times: str, share: float = 1e-4) -> DataFrame:
     """`rows` joined with `table`, which has one row per key and in `times` how often the key occurs.
 
-    A key that makes up more than `share` of all occurrences is dealt over as many pieces as keep each
-    below it, and its one row of `table` goes to each piece. There are at most 1 / `share` such keys, so the
-    list of them is small enough to broadcast at any size. `table` is read three times: store it before."""
+    Keys that make up more than `share` of all occurrences are joined where their rows are, without a shuffle. There are
+    at most 1 / `share` of them, so their part of `table` can be broadcast at any size. The other keys are
+    shuffled. Both inputs are read more than once: store what is dear to compute."""
     total = table.agg(F.coalesce(F.sum(times), F.lit(0))).first()[0]
-    pieces = F.ceil(F.col(times) / F.lit(max(total * share, 1.0))).cast("int")
-    frequent = table.where(pieces > 1).select(*keys, pieces.alias("_pieces"))
-    dealt = rows.join(F.broadcast(frequent), keys, "left")
-    dealt = dealt.withColumn("_piece", F.coalesce(F.floor(F.rand(7) * F.col("_pieces")).cast("int"), F.lit(0))).drop("_pieces")
-    copies = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(copies, [*keys, "_piece"]).drop("_piece")
+    is_frequent = F.col(times) > max(total * share, 1)
+    frequent = F.broadcast(table.where(is_frequent))
+    rest = rows.join(frequent.select(*keys), keys, "left_anti")
+    return rows.join(frequent, keys).unionByName(rest.join(table.where(~is_frequent), keys))
