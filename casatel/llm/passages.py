@@ -10,82 +10,108 @@ one row per place, never pairs of places."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casatel.llm.skew import join_split
-from casatel.llm.storage import stored
+from casatel.llm.storage import discard, stored
 from casatel.session import configure
 
-PLACE = ["id", "version", "at"]
+PASSES = 2
 
 
 def _words(text: str | Column) -> Column:
     return F.filter(F.split(text, r"[ \t\n\x0B\f\r]+", -1), lambda w: w != "")
 
 
-def _hash(size: int, seed: int = 0) -> Column:
+def _hash(size: int, kind: Callable[..., Column] = F.xxhash64) -> Column:
     """Hash of `size` words from place `at` on, of which `words` holds the hashes."""
-    return F.xxhash64(*([F.lit(seed)] if seed else []), *(F.get("words", F.col("at") + k) for k in range(size)))
+    return kind(*(F.get("words", F.col("at") + k) for k in range(size)))
+
+
+def numbered(ids: DataFrame) -> DataFrame:
+    """The distinct rows of `ids` (`id`, `version`) with `doc`, their number in that order."""
+    ranges = ids.distinct().repartitionByRange("id", "version").sortWithinPartitions("id", "version")
+    lines = stored(ranges.withColumn("line", F.monotonically_increasing_id()), "document-ids").withColumn("part", F.shiftright("line", 33))
+    parts = lines.groupBy("part").agg(F.count("*").alias("rows"), F.min("line").alias("first"))
+    before = F.sum("rows").over(Window.partitionBy(F.lit(0)).orderBy("part")) - F.col("rows")
+    # One row per range of documents, so as few as there were tasks.
+    shifts = F.broadcast(parts.select("part", (before - F.col("first")).alias("shift")))
+    return lines.join(shifts, "part").select("id", "version", (F.col("line") + F.col("shift")).alias("doc"))
 
 
 def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
-    """The places (`id`, `version`, `at`) of windows whose words also stand earlier.
+    """Per `doc` that has any, the `starts` of its windows whose words also stand earlier.
 
-    `texts` has `id`, `version` and `words`, the hashes of all words in order. It is read three times: store it before."""
+    `texts` has `doc`, in whose order texts stand, and the hashes of all `words`; it is read often: store it before."""
     size = window // 2
-    long = texts.where(F.size("words") >= window)
+    # The place of every word of the corpus is one number, in which earlier means smaller.
+    longest = (texts.agg(F.max(F.size("words"))).first()[0] or 0) + 1
+    place = (F.col("doc") * longest + F.col("at")).alias("place")
+    of_place = (F.expr(f"place div {longest}").alias("doc"), (F.col("place") % longest).cast("int").alias("at"))
     last = F.size("words") - size
-    blocks = long.select("id", "version", "words", F.explode(F.sequence(F.lit(0), last, F.lit(size))).alias("at"))
-    blocks = blocks.select(_hash(size).alias("block"), F.struct(*PLACE).alias("place"))
-    index = stored(blocks.groupBy("block").agg(F.min("place").alias("listed"), F.count("*").alias("times")), "blocks")
-
-    probes = long.select("id", "version", "words", F.posexplode("words").alias("at", "word")).where(F.col("at") <= last)
-    probes = probes.select(*PLACE, _hash(size).alias("block"))
-    # A block that is listed once hits itself: that place counts only if another one hits it too.
-    others = join_split(probes, index, ["block"], "times").where((F.col("times") > 1) | (F.struct(*PLACE) != F.col("listed")))
-    hits = stored(others.select(*PLACE, F.when(F.col("times") == 1, F.col("listed")).alias("listed")), "hits")
-    hits = hits.select(*PLACE).union(hits.where("listed is not null").select("listed.*").distinct())
+    blocks = texts.select("doc", "words", F.explode(F.sequence(F.lit(0), last, F.lit(size))).alias("at"))
+    part = lambda first: F.pmod(first, F.lit(PASSES)).cast("int").alias("part")
+    blocks = blocks.select(part(F.get("words", F.col("at"))), _hash(size).alias("block"), place)
+    index = stored(blocks.groupBy("part", "block").agg(F.min("place").alias("listed"), F.count("*").alias("times")), "blocks")
+
+    probes = texts.select("doc", "words", F.posexplode("words").alias("at", "word")).where(F.col("at") <= last)
+    hits = []
+    for k in range(PASSES):  # only one pass has its shuffle on disk at a time
+        some = probes.where(part(F.col("word")) == k).select(_hash(size).alias("block"), place)
+        found = some.join(index.where(F.col("part") == k).drop("part"), "block")
+        # A block that is listed once hits itself: that place counts only if another one hits it too.
+        others = found.where((F.col("times") > 1) | (F.col("place") != F.col("listed")))
+        hits.append(stored(others.select("place", F.when(F.col("times") == 1, F.col("listed")).alias("listed")), "hits"))
+    found = reduce(DataFrame.union, hits)
+    places = found.select("place").union(found.where("listed is not null").select("listed").distinct()).select(*of_place)
 
     # Windows around a run of hits start at the hits themselves and at up to `size` places before its first one.
-    near = hits.groupBy("id", "version").agg(F.collect_set("at").alias("hits"))
+    discard(index)
+    near = stored(places.groupBy("doc").agg(F.collect_set("at").alias("hits")), "hits-by-document")
+    discard(*hits)
     first = F.array_except("hits", F.transform("hits", lambda at: at + 1))
-    before = F.flatten(F.transform(first, lambda at: F.sequence(at - (window - size), at - 1)))
-    joined = long.withColumnsRenamed({"id": "_id", "version": "_version"}).join(near, F.col("_id").eqNullSafe(F.col("id")) & (F.col("_version") == F.col("version")))
-    starts = joined.select("id", "version", "words", F.explode(F.array_union("hits", before)).alias("at"))
+    before = F.flatten(F.transform(first, lambda at: F.sequence(at - size, at - 1)))
+    starts = texts.join(near, "doc").select("doc", "words", F.explode(F.array_union("hits", before)).alias("at"))
     starts = starts.where((F.col("at") >= 0) & (F.col("at") <= F.size("words") - window))
     # Two hashes stand for the words: a false match is out of reach at any corpus size.
-    windows = stored(starts.select(*PLACE, _hash(window).alias("key"), _hash(window, 1).alias("key2")), "windows")
-    repeated = windows.groupBy("key", "key2").agg(F.min(F.struct(*PLACE)).alias("earliest"), F.count("*").alias("times")).where("times > 1")
-    found = join_split(windows, stored(repeated, "repeated-windows"), ["key", "key2"], "times")
-    return found.where(F.struct(*PLACE) != F.col("earliest")).select(*PLACE)
+    windows = stored(starts.select(_hash(window).alias("key"), _hash(window, F.hash).alias("key2"), place), "windows")
+    discard(near)
+    repeated = windows.groupBy("key", "key2").agg(F.min("place").alias("earliest"), F.count("*").alias("times")).where("times > 1")
+    repeated = stored(repeated, "repeated-windows")
+    later = join_split(windows, repeated, ["key", "key2"], "times").where("place != earliest").select(*of_place)
+    starts = stored(later.groupBy("doc").agg(F.collect_set("at").alias("starts")), "repeated-starts")
+    discard(windows, repeated)
+    return starts
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`docs` without the words of passages that stand earlier, plus `n_words` (before) and `n_removed`.
 
-    Words are runs of characters other than ASCII white space; those that stay are joined by one space. Earlier means in a
-    row of a smaller id (null is the smallest; rows of the same id are ordered by a hash of their text) or before in the same text. Rows that
-    repeat an id and a text count as one. Null and empty texts have no words. An extra column named like an added one is
-    replaced. `window` must be even."""
+    Words are runs of characters other than ASCII white space; those that stay are joined by one space. Earlier means in
+    a row of a smaller id (null is the smallest; rows of one id are ordered by a hash of their text) or before in the same
+    text. Rows that repeat both id and text are one text, so all keep what it keeps. Null and empty texts have no words.
+    An extra column named like an added one is replaced. `window` must be even."""
     if window < 2 or window % 2:
         raise ValueError("window must be an even number of words")
     configure(docs.sparkSession)
-    shared = stored(docs.groupBy(F.col(id_col).alias("_shared")).agg(F.count("*").alias("_rows")).where("_rows > 1"), "repeated-ids")
-    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("_id")).join(shared, F.col("_id").eqNullSafe(F.col("_shared")), "left")
-    # Only rows that share an id need a second mark, which would widen the row of every place.
-    version = F.when(F.col("_rows").isNull(), 0).otherwise(F.xxhash64(F.col("doc")[text_col]))
-    rows = rows.select("doc", "_id", version.alias("_version"))
-    words = F.transform(_words(F.col("doc")[text_col]), lambda word: F.xxhash64(word))
-    texts = rows.select(F.col("_id").alias("id"), F.col("_version").alias("version"), words.alias("words"))
-    starts = repeated_windows(stored(texts, "word-hashes"), window).groupBy("id", "version").agg(F.collect_set("at").alias("starts"))
-    joined = rows.join(starts, F.col("_id").eqNullSafe(F.col("id")) & (F.col("_version") == F.col("version")), "left")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_version"))
+    numbers = numbered(rows.select(F.col("_id").alias("id"), F.col("_version").alias("version")))
+    same = F.col("_id").eqNullSafe(F.col("id")) & (F.col("_version") == F.col("version"))
+    hashed = rows.select("_id", "_version", F.transform(_words(F.col("row")[text_col]), lambda word: F.xxhash64(word)).alias("words"))
+    texts = stored(hashed.join(numbers, same).select("doc", "words"), "word-hashes")
+    starts = repeated_windows(texts.where(F.size("words") >= window), window).join(numbers, "doc")
+    discard(texts)
     ends = F.array_except("starts", F.transform("starts", lambda at: at - 1))
     gone = F.array_union("starts", F.flatten(F.transform(ends, lambda at: F.sequence(at, at + window - 1))))
-    split = joined.select("doc", F.coalesce(_words(F.col("doc")[text_col]), F.array().cast("array<string>")).alias("words"), gone.alias("gone"))
-    stay = F.array_except(F.sequence(F.lit(0), F.size("words") - 1), F.coalesce("gone", F.array().cast("array<int>")))
-    kept = F.when(F.size("words") == 0, "").otherwise(F.array_join(F.transform(stay, lambda at: F.get("words", at)), " "))
-    added = {"n_words": F.size("words").cast("long"), "n_removed": F.coalesce(F.size("gone"), F.lit(0)).cast("long")}
-    return split.select(F.col("doc").withField(text_col, kept).alias("doc"), F.struct(*(c.alias(n) for n, c in added.items())).alias("_counts")).select(
-        "doc.*", "_counts"
-    ).withColumns({n: F.col(f"_counts.{n}") for n in added}).drop("_counts")
+    split = rows.join(starts, same, "left").select(
+        "row", F.coalesce(_words(F.col("row")[text_col]), F.array().cast("array<string>")).alias("words"), gone.alias("gone")
+    )
+    stay = F.array_except(F.sequence(F.lit(0), F.size("words") - 1), F.col("gone"))
+    left = F.when(F.col("gone").isNull(), F.col("words")).otherwise(F.transform(stay, lambda at: F.get("words", at)))
+    counts = F.struct(F.size("words").cast("long").alias("n_words"), F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"))
+    found = split.select(F.col("row").withField(text_col, F.array_join(left, " ")).alias("row"), counts.alias("_counts"))
+    return found.select("row.*", "_counts").withColumns({n: F.col(f"_counts.{n}") for n in ("n_words", "n_removed")}).drop("_counts")
