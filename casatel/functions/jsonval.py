@@ -10,16 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LAST = "~ end of the record ~"
 NUMBER_SCHEMAS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def parse_object(text: Column) -> Column:
     """The text as a VARIANT when it is exactly one JSON object, else null."""
     # The parser stops at the end of the first value. As an element before a known last one, the
-    # text has to end there too.
-    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_LAST}"]')))
-    alone = F.try_variant_get(both, "$[1]", "string") == _LAST
+    # text has to end there too. The last one is the text's own digest, which no text can hold.
+    mark = F.md5(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    alone = F.try_variant_get(both, "$[1]", "string") == mark
     v = F.try_variant_get(both, "$[0]", "variant")
     return F.when(alone & F.schema_of_variant(v).startswith("OBJECT<"), v)
 

@@ -23,25 +23,31 @@ from casatel.operators.validate import (
 QUARANTINED = "quarantined"
 POINT_ONLY = "point_only"
 
-# Largest batch id and position that pack into one positive bigint id.
+# Bits of a reading's id, after the sign: batch id and position.
 _POSITION_BITS = 20
 _MAX_BATCH_ID = (1 << (63 - _POSITION_BITS)) - 1
+# Bits of a message's id, after the sign and a zero: topic, partition and offset.
+_TOPIC_BITS, _PARTITION_BITS = 2, 16
+_MAX_OFFSET = (1 << (62 - _TOPIC_BITS - _PARTITION_BITS)) - 1
+
+
+def _hashed_id(*key: Column) -> Column:
+    """Below all packed ids, which it cannot meet: for keys too large to pack, where two may share an id."""
+    return F.lit(-(1 << 62)) - 1 - F.shiftrightunsigned(F.xxhash64(*key), 2)
 
 
 def reading_id(batch_id: Column, position: Column) -> Column:
-    """Stable surrogate id of a batch reading: batch_id and position packed into
-    one bigint, so it depends only on the reading and is unique. Keys outside
-    the packable range fall back to a 64-bit hash, made negative so it cannot
-    meet a packed id."""
+    """Stable surrogate id of a batch reading: batch_id and position packed into one positive bigint."""
     packable = position.between(0, (1 << _POSITION_BITS) - 1) & batch_id.between(0, _MAX_BATCH_ID)
-    packed = F.shiftleft(batch_id, _POSITION_BITS) + position.cast("long")
-    hashed = -F.abs(F.xxhash64(batch_id, position)) - 1
-    return F.when(packable, packed).otherwise(hashed)
+    return F.when(packable, F.shiftleft(batch_id, _POSITION_BITS) + position.cast("long")).otherwise(_hashed_id(batch_id, position))
 
 
 def message_id(topic: Column, partition: Column, offset: Column) -> Column:
-    """Stable surrogate id of a message from its broker coordinates."""
-    return F.xxhash64(topic, partition, offset)
+    """Stable surrogate id of a message: its place in the broker packed into one negative bigint, which no reading has."""
+    number = F.array_position(F.array(*map(F.lit, K.MESSAGE_TOPICS)), topic) - 1
+    packable = (number >= 0) & partition.between(0, (1 << _PARTITION_BITS) - 1) & offset.between(0, _MAX_OFFSET)
+    packed = F.shiftleft(F.shiftleft(offset, _PARTITION_BITS) + partition, _TOPIC_BITS) + number
+    return F.when(packable, -packed - 1).otherwise(_hashed_id(topic, partition, offset))
 
 
 def outcome_of(error: Column, target_type: Column) -> Column:
@@ -119,13 +125,13 @@ MESSAGE_OUTCOME_COLUMNS = ("topic", "partition", "offset", "sensor_id", "outcome
 
 
 def stored_rows(verdicts: DataFrame, table: str) -> DataFrame:
-    """The rows a verdict frame stores in one table, in that table's schema."""
+    """The rows a verdict frame stores in one table, in that table's schema, marked as `ingested`."""
     rows = verdicts.where(F.col("target_table") == table)
     if table == "motion_events":
         value = (F.col("stored_value") == 1.0).alias("detected")
     else:
         value = F.col("stored_value").cast("decimal(5,2)").alias("value")
-    return rows.select("id", "sensor_id", value, "timestamp", "created_at")
+    return rows.select("id", "sensor_id", value, "timestamp", "created_at", F.lit(True).alias("ingested"))
 
 
 def timeseries_points(verdicts: DataFrame) -> DataFrame:

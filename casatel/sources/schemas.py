@@ -50,6 +50,9 @@ TABLE_SCHEMAS = {
     "batch_metrics": BATCH_METRICS,
 }
 
+# What a store adds to its reading tables: whether an ingest brought the row (null in given tables).
+INGESTED = T.StructField("ingested", _B, True)
+
 # Quarantine of the two ingest paths: the raw record and why it was refused.
 QUARANTINE = _struct(
     ("source", _S), ("record_key", _S), ("batch_id", _L), ("position", _I),

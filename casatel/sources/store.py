@@ -22,7 +22,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,8 @@ from casatel.session import configure
 
 # Month key of an unpartitioned table's single entry.
 SNAPSHOT = "*"
+# Write id under which a store takes in the rows that a table had before.
+GIVEN = "given"
 
 
 class Taken(RuntimeError):
@@ -109,6 +111,10 @@ class TableStore:
     def has_table(self, table: str) -> bool:
         return self.manifest(table) is not None
 
+    def took_in(self, table: str) -> bool:
+        """Whether the store holds the rows that the table had before."""
+        return GIVEN in (self.manifest(table) or {}).get("writes", [])
+
     def version(self, table: str) -> int:
         return (self.manifest(table) or {}).get("version", 0)
 
@@ -125,6 +131,13 @@ class TableStore:
         return [w for w, t in parts.items() if w not in finished[t]]
 
     # -- reading ---------------------------------------------------------
+    def months_between(self, table: str, start: Column | None, end: Column | None) -> list[str]:
+        """The stored months that can hold timestamps from `start` up to, but not at, `end`; None leaves a side open."""
+        before = None if end is None else end - F.make_dt_interval(secs=F.lit(0.000001))
+        keys = [F.lit(None).cast("string") if t is None else month_key(t) for t in (start, before)]
+        first, last = self.spark.range(1).select(keys[0].alias("first"), keys[1].alias("last")).first()
+        return [m for m in self.month_dirs(table) if (first is None or m >= first) and (last is None or m <= last)]
+
     def month_dirs(self, table: str, months=None) -> dict[str, list[str]]:
         manifest = self.manifest(table)
         m = self._without(manifest, self._unfinished(manifest))

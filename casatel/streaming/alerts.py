@@ -5,7 +5,7 @@ sensor's state buffers the rows the watermark has not passed yet, plus the
 run open among the rows it has passed. Rows are settled in (timestamp, id)
 order once they are below the watermark (no earlier row can still arrive);
 a settled row at or below the limit ends the open run, which is reported
-then if it lasted long enough. The state is in the checkpoint, and each
+then if it lasted long enough. A row that arrives below the watermark is dropped. The state is in the checkpoint, and each
 alert is emitted in exactly one micro-batch.
 """
 
@@ -25,6 +25,8 @@ from casatel.sources.tables import stream_table, table_path
 from casatel.streaming.common import epoch_write_id, run_to_end, streaming_session
 
 ALERTS = "sustained_alerts"
+# Spark drops rows at its watermark too. It is kept this much behind the job's own, at which rows still count.
+LAG_MS = 1
 OUTPUT_SCHEMA = "sensor_id string, run_start timestamp, run_end timestamp, readings long, max_value double"
 STATE_SCHEMA = (
     "pend_ts array<long>, pend_id array<long>, pend_val array<double>, "
@@ -40,9 +42,10 @@ def alert_state_function(limit: float, duration_us: int):
             pend = list(zip(pts or [], pid or [], pval or []))
         else:
             pend, rs, re_, rn, rmax = [], None, None, 0, None
+        watermark_us = (state.getCurrentWatermarkMs() + LAG_MS) * 1000
         for pdf in batches:
+            pdf = pdf[pdf["ts_us"] >= watermark_us]
             pend.extend(zip(pdf["ts_us"].tolist(), pdf["id"].tolist(), pdf["value"].tolist()))
-        watermark_us = state.getCurrentWatermarkMs() * 1000
         pend.sort()
         settled = [p for p in pend if p[0] < watermark_us]
         pend = [p for p in pend if p[0] >= watermark_us]
@@ -78,7 +81,7 @@ def stream_sustained_alerts(spark: SparkSession, root: str, store: str | None =
     checkpoint = checkpoint or f"{ts.path}/_checkpoints/alerts"
     rows = stream_table(spark, source_path or table_path(root, "temperature_readings"), "temperature_readings",
                         max_files_per_trigger)
-    rows = rows.where(F.col("sensor_id").isNotNull()).withWatermark("timestamp", delay)
+    rows = rows.where(F.col("sensor_id").isNotNull()).withWatermark("timestamp", f"{delay} {LAG_MS} milliseconds")
     prepared = rows.select(
         "sensor_id", "timestamp", F.unix_micros("timestamp").alias("ts_us"), "id",
         F.col("value").cast("double").alias("value"),

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,8 +105,29 @@ def test_window_metrics_are_stored_once_however_the_time_is_written(spark, sf000
     assert kept.count() == rows.count() == rows.select("sensor_id", "metric_name", "window_start").distinct().count() > 0
 
 
+def test_stored_window_metrics_are_never_revised(spark):
+    root, store = new_folder(), new_folder()
+    for table in STORED:
+        spark.createDataFrame([], TABLE_SCHEMAS[table]).write.parquet(f"{root}/{table}.parquet")
+    day = dt.datetime(2025, 1, 15)
+
+    def add(sensor, value, minute):
+        row = (minute, sensor, Decimal(value), day - dt.timedelta(minutes=minute), day)
+        spark.createDataFrame([row], TABLE_SCHEMAS[STORED[0]]).write.mode("append").parquet(f"{root}/{STORED[0]}.parquet")
+
+    highest = lambda rows: {(r.sensor_id, r.window_end): r.value for r in rows.where("metric_name = 'temp_max'").collect()}
+    add("a", "20.00", 2)
+    assert highest(PS.store_window_analytics(spark, root, store, day)) == {("a", day): 20}
+    add("a", "29.00", 1), add("b", "21.00", 1)  # late: "a" has its metrics already
+    assert highest(PS.store_window_analytics(spark, root, store, day)) == {("a", day): 20, ("b", day): 21}
+    later = day + dt.timedelta(minutes=5)  # starts with the window before, but is longer
+    assert highest(PS.store_window_analytics(spark, root, store, later, 10)) == {("a", later): 29, ("b", later): 21}
+    kept = PS.store_window_analytics(spark, root, store, day).schema
+    assert highest(TableStore(spark, store).read(PS.ANALYTICS_TABLE, kept)) == {("a", day): 20, ("b", day): 21, ("a", later): 29, ("b", later): 21}
+
+
 def test_text_after_the_object_or_the_timestamp_is_refused(spark):
-    texts = [('{"a": 1}', True), (' {"a": {"b": [1]}} \n', True), ('{"a": 1} junk', False), ('{"a":1}{"a":1}', False), ('{"a":1}]', False), ('{"a":1},{"a":1}', False), ("[1]", False), ("", False), (None, False)]
+    texts = [('{"a": 1}', True), (' {"a": {"b": [1]}} \n', True), ('{"a": 1} junk', False), ('{"a":1}{"a":1}', False), ('{"a":1}]', False), ('{"a":1},{"a":1}', False), ('{"a":1},"~ end of the record ~"', False), ('{"a":1},"~ end of the record ~"] junk', False), ("[1]", False), ("", False), (None, False)]
     rows = spark.createDataFrame(texts, "text string, valid boolean").select("text", "valid", parse_object(F.col("text")).isNotNull().alias("parsed")).collect()
     assert [r.text for r in rows if r.parsed != r.valid] == []
     times = spark.createDataFrame([("2024-11-03T10:00:00Z",), ("2024-11-03T10:00:00Z\n",)], "t string").select(parse_iso_timestamp(F.col("t")).alias("t")).collect()
