@@ -83,6 +83,10 @@ class _FS:
         if fs.exists(dest) or not fs.rename(tpath, dest):
             raise Taken(f"could not publish {p}: it exists already")
 
+    def delete(self, p: str) -> None:
+        path, fs = self._path(p)
+        fs.delete(path, True)
+
     def size_of(self, p: str) -> int:
         path, fs = self._path(p)
         if not fs.exists(path):

@@ -5,8 +5,8 @@ sensor's state buffers the rows the watermark has not passed yet, plus the
 run open among the rows it has passed. Rows are settled in (timestamp, id)
 order once they are below the watermark (no earlier row can still arrive);
 a settled row at or below the limit ends the open run, which is reported
-then if it lasted long enough. A row that arrives below the watermark is dropped. The state is in the checkpoint, and each
-alert is emitted in exactly one micro-batch.
+then if it lasted long enough. A row that arrives below the watermark is dropped.
+The state is in the checkpoint, and each alert is emitted in exactly one micro-batch.
 """
 
 from __future__ import annotations

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from casatel.sources.schemas import METRICS
 
 from casatel import constants as K
 from casatel.functions.numeric import cents
+from casatel.functions.timefmt import bucket_start
 from casatel.operators import analytics as A
 from casatel.operators import decode as D
 from casatel.operators import quality as Q
 from casatel.operators import validate as V
 from casatel.operators.registry import sized_broadcast
 from casatel.session import new_work_dir
+from casatel.sources.schemas import METRICS
 from casatel.sources.store import TableStore
 from casatel.sources.tables import Tables, stream_table, table_path
-from casatel.streaming.common import epoch_write_id, run_to_end, streaming_session
+from casatel.streaming.common import epoch_write_id, query_id, run_to_end, streaming_session
 
 ANALYTICS_TABLE = "sensor_analytics"
 METRIC_SCHEMA = METRICS
@@ -49,45 +50,75 @@ def stored_reading_stream(spark: SparkSession, root: str, paths: dict | None = N
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+WINDOW_KEY = ["sensor_type", "sensor_id", "window_start", "window_end"]
+
+
+def partial_windows(rows: DataFrame, size_minutes: int) -> DataFrame:
+    """Aggregates of each sensor's aligned windows that can be merged with those of other rows, in whole cents."""
+    start = bucket_start(F.col("timestamp"), size_minutes)
+    length = F.make_dt_interval(mins=F.lit(int(size_minutes)))
+    rows = rows.select("sensor_type", "sensor_id", "timestamp", "value_cents", "detected", start.alias("window_start"), (start + length).alias("window_end"))
+    return rows.groupBy(*WINDOW_KEY).agg(
+        F.min("value_cents").alias("low"), F.max("value_cents").alias("high"), F.sum("value_cents").alias("sum_cents"),
+        F.sum(F.col("value_cents") * F.col("value_cents")).alias("squares"), F.count(F.lit(1)).alias("row_count"),
+        F.count_if("detected").alias("active_count"), F.max("timestamp").alias("last"),
+    )
+
+
+def merged_windows(parts: DataFrame) -> DataFrame:
+    total = ("sum_cents", "squares", "row_count", "active_count")
+    return parts.groupBy(*WINDOW_KEY).agg(
+        F.min("low").alias("low"), F.max("high").alias("high"), *(F.sum(c).alias(c) for c in total), F.max("last").alias("last")
+    )
+
+
 def stream_window_analytics(spark: SparkSession, root: str, store: str | None = None, delay: str = "1 hour",
                             paths: dict | None = None, checkpoint: str | None = None,
                             max_files_per_trigger: int | None = None, size_minutes: int = 5) -> DataFrame:
-    """Aligned event-time windows per sensor, each emitted once when the
-    watermark passes its end and appended to the metrics table."""
+    """Aligned event-time windows per sensor, each appended to the metrics table once, when the watermark reaches its end.
+
+    The watermark is the greatest timestamp of earlier micro-batches less `delay`; rows that arrive below it are dropped,
+    also where their window is still open. Each micro-batch merges its rows into the open windows, which the next one reads
+    from a table of its own, so one that is repeated gives the same result."""
     streaming_session(spark)
     ts = TableStore(spark, store or new_work_dir(spark, "stream-windows"))
     checkpoint = checkpoint or f"{ts.path}/_checkpoints/windows"
-    rows = stored_reading_stream(spark, root, paths, max_files_per_trigger).withWatermark("timestamp", delay)
-    win = F.window("timestamp", f"{int(size_minutes)} minutes")
-    agg = rows.groupBy("sensor_type", "sensor_id", win.alias("w")).agg(
-        F.min("value").alias("min_value"), F.max("value").alias("max_value"),
-        F.sum("value_cents").alias("sum_cents"), F.count(F.lit(1)).alias("row_count"),
-        F.stddev_samp("value").alias("_std"), F.count_if(F.col("detected")).alias("active_count"),
-    )
+    written: list[str] = []
+
+    def watermark(windows: DataFrame) -> Column:
+        """The window with the greatest timestamp ends after it, so it is open and keeps that timestamp."""
+        return F.timestamp_micros(F.lit(windows.agg(F.unix_micros(F.max("last") - F.expr(f"interval {delay}"))).first()[0]))
 
     def write_epoch(df: DataFrame, epoch_id: int) -> None:
-        closed = df.select(
-            "sensor_type", "sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-            "min_value", "max_value", "sum_cents", "row_count",
-            F.coalesce("_std", F.lit(0.0)).alias("std_dev"), "active_count",
-            F.col("row_count").alias("total_count"),
-        )
-        metrics = window_metric_rows(closed)
-        ts.append(ANALYTICS_TABLE, metrics, epoch_write_id(ts, "windows", checkpoint, epoch_id), ts_col="window_start")
+        state = f"{ts.path}/open_windows/{query_id(ts, checkpoint)}"
+        if epoch_id == 0:
+            windows = partial_windows(df, size_minutes)
+        else:
+            before = ts.spark.read.parquet(f"{state}/epoch={epoch_id - 1}")
+            passed = watermark(before)
+            fresh = partial_windows(df.where(F.col("timestamp") >= passed), size_minutes)
+            windows = merged_windows(before.where(F.col("window_end") > passed).unionByName(fresh))
+        windows.write.mode("overwrite").parquet(f"{state}/epoch={epoch_id}")
+        written.append(f"{state}/epoch={epoch_id}")
+        windows = ts.spark.read.schema(windows.schema).parquet(written[-1])
+        closed = windows.where(F.col("window_end") <= watermark(windows))
+        ts.append(ANALYTICS_TABLE, window_metric_rows(closed), epoch_write_id(ts, "windows", checkpoint, epoch_id), ts_col="window_start")
+        if len(written) > 2:  # a repeated micro-batch needs only the state before it
+            ts.fs.delete(written.pop(0))
 
-    writer = agg.writeStream.outputMode("append").foreachBatch(write_epoch).option(
-        "checkpointLocation", checkpoint
-    )
-    run_to_end(writer, f"window_analytics_{abs(hash(ts.path)) % 10**8}")
+    rows = stored_reading_stream(spark, root, paths, max_files_per_trigger)
+    run_to_end(rows.writeStream.foreachBatch(write_epoch).option("checkpointLocation", checkpoint), f"window_analytics_{abs(hash(ts.path)) % 10**8}")
     return ts.read(ANALYTICS_TABLE, METRIC_SCHEMA)
 
 
 def window_metric_rows(closed: DataFrame) -> DataFrame:
-    """Metric rows of closed windows (one row per type, sensor and window).
-
-    One projection picks each row's metrics by its type, so the micro-batch
-    (and the stateful aggregate behind it) is evaluated once, not once per type.
-    """
+    """Metric rows of closed windows, one row per type, sensor and window before."""
+    n = F.col("row_count").cast("decimal(19,0)")
+    spread = (n * F.col("squares") - F.col("sum_cents").cast("decimal(18,0)") * F.col("sum_cents")).cast("double")
+    deviation = F.when(F.col("row_count") > 1, F.sqrt(spread / (n * (n - 1)).cast("double")) / 100).otherwise(0.0)
+    closed = closed.withColumns({
+        "min_value": F.col("low") / 100, "max_value": F.col("high") / 100, "std_dev": deviation, "total_count": F.col("row_count"),
+    })
     keys = ["sensor_id", "window_start", "window_end"]
     st = F.col("sensor_type")
     metrics = (

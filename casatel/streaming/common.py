@@ -23,10 +23,14 @@ def streaming_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def query_id(store: TableStore, checkpoint: str) -> str:
+    """The query's own id, which Spark keeps in its checkpoint."""
+    return json.loads(store.fs.read_text(f"{checkpoint}/metadata"))["id"]
+
+
 def epoch_write_id(store: TableStore, job: str, checkpoint: str, epoch_id: int) -> str:
-    """Names one micro-batch of one query: Spark keeps the query's own id in its checkpoint."""
-    query = json.loads(store.fs.read_text(f"{checkpoint}/metadata"))["id"]
-    return f"{job}-epoch-{query}-{int(epoch_id):010d}"
+    """Names one micro-batch of one query."""
+    return f"{job}-epoch-{query_id(store, checkpoint)}-{int(epoch_id):010d}"
 
 
 def run_to_end(writer, name: str):
