@@ -11,11 +11,13 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import cache
 from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 START, END = "<|im_start|>", "<|im_end|>"
 
@@ -43,7 +45,9 @@ _FIELDS = set().union(*map(_paths_of, MAPPINGS.values()))
 
 
 def field_paths(value: object, at: str = "") -> set[str]:
-    """The paths of all leaves, `[]` standing for every position of a list."""
+    """The paths of all leaves, `[]` standing for every position of a list; the parts of a known field's text are no paths."""
+    if at in _FIELDS:
+        return {at}
     if isinstance(value, dict):
         return set().union(*(field_paths(v, f"{at}.{k}" if at else k) for k, v in value.items()))
     if isinstance(value, list):
@@ -59,17 +63,43 @@ def fingerprint(paths: set[str]) -> str:
 LAYOUTS = {fingerprint(_paths_of(m)): name for name, m in MAPPINGS.items()}
 
 
+@cache
+def _widest_layout(known: frozenset[str]) -> str:
+    """The layout with the most fields of which all that it needs are there; a list of turns goes before single fields."""
+    needed = {name: {p for p in _paths_of(m) if p + "?" not in {f for _, f in m.get("turns", [])}} for name, m in MAPPINGS.items()}
+    fitting = [name for name, paths in needed.items() if paths <= known]
+    return max(fitting, key=lambda name: ("each" in MAPPINGS[name], len(_paths_of(MAPPINGS[name]) & known)), default="")
+
+
+def text_of(value: object) -> str:
+    """A field's text: strings as they are, parts of a message joined, other values as JSON."""
+    if value is None:
+        return ""
+    if isinstance(value, str):
+        return value
+    if isinstance(value, list) and all(isinstance(part, str) or isinstance(part, dict) and isinstance(part.get("text"), str) for part in value):
+        return "".join(part if isinstance(part, str) else part["text"] for part in value)
+    return json.dumps(value, ensure_ascii=False)
+
+
 def turns_of(record: dict) -> tuple[str, list[tuple[str, str]]]:
-    """The record's layout and its (role, text) turns; an unknown layout gives "" and no turns."""
-    name = LAYOUTS.get(fingerprint(field_paths(record)), "")
+    """The record's layout and its (role, text) turns; an unknown layout gives "" and no turns.
+
+    A record with fields of several layouts takes the widest that fits. Its system text still opens the conversation, if no turn has one."""
+    paths = field_paths(record)
+    name = LAYOUTS.get(fingerprint(paths)) or _widest_layout(frozenset(paths & _FIELDS))
     if not name:
         return ("messages", []) if record.get("messages") == [] else ("", [])
     mapping = MAPPINGS[name]
     if "each" in mapping:
-        roles, turns = mapping.get("roles", {}), [(m.get(mapping["role"]) or "", m.get(mapping["text"]) or "") for m in record[mapping["each"]]]
-        return name, [(roles.get(r, r), t) for r, t in turns]
-    found = [(role, record.get(field.rstrip("?")) or "", field[-1] == "?") for role, field in mapping["turns"]]
-    return name, [(role, text) for role, text, optional in found if text or not optional]
+        roles, turns = mapping.get("roles", {}), [m if isinstance(m, dict) else {mapping["text"]: m} for m in record[mapping["each"]]]
+        turns = [(text_of(m.get(mapping["role"])), text_of(m.get(mapping["text"]))) for m in turns]
+        turns = [(roles.get(r, r), t) for r, t in turns]
+    else:
+        found = [(role, text_of(record.get(field.rstrip("?"))), field[-1] == "?") for role, field in mapping["turns"]]
+        turns = [(role, text) for role, text, optional in found if text or not optional]
+    opening = text_of(record.get("system"))
+    return name, turns if not opening or any(role == "system" for role, _ in turns) else [("system", opening), *turns]
 
 
 def escape(text: str) -> str:
@@ -109,7 +139,7 @@ def read_back(formatted: str) -> list[tuple[str, str]]:
 def format_records(records: DataFrame, record_col: str = "record") -> DataFrame:
     """`records` with `layout`, `formatted` and `loss_spans` (from, to) in place of the JSON text in `record_col`.
 
-    Null, unreadable and unknown records give an empty layout and text. Null roles and texts are empty.
+    Null, unreadable and unknown records give an empty layout and text. Null roles and texts are empty; see `text_of` for those that are no strings.
     Extra columns named like an added one are replaced; rows that repeat are each formatted."""
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,8 +158,8 @@ def format_records(records: DataFrame, record_col: str = "record") -> DataFrame:
 
     rest = [c for c in records.columns if c not in (record_col, "layout", "formatted", "loss_spans")]
     rows = records.select(F.struct(*rest).alias("row"), F.col(record_col).alias("record"))
-    kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(formatted, f"row {kind}, layout string, formatted string, loss_spans array<struct<from: long, to: long>>").select("row.*", "layout", "formatted", "loss_spans")
+    added = StructType.fromDDL("layout string, formatted string, loss_spans array<struct<from: long, to: long>>")
+    return rows.mapInArrow(formatted, StructType([rows.schema["row"], *added.fields])).select("row.*", *added.names)
 
 
 def records_of_turns(rows: DataFrame, key: str = "conv_id", order: str = "turn", role: str = "role", text: str = "text") -> DataFrame:

@@ -16,6 +16,7 @@ from os.path import commonprefix
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from casatel.llm.storage import stored
 
@@ -39,9 +40,21 @@ _CHROME = re.compile(
 _REMARKS = re.compile(r"(?:^|[\s_-])(?:comments?|comment-?list|respond|replies|disqus|discussion|reactions)(?:$|[\s_-])", re.I)
 _CONTENT = re.compile(r"(?:^|[\s_-])(?:article|content|main|post|entry|story|body|text)(?:$|[\s_-])", re.I)
 
+# Words that furniture's names are made of beside the ones above. Inside an article, any other word speaks for content.
+_PARTS = set(
+    "area bar block body bottom box btn button buttons col column container content count div end entry form footer header hidden icon icons inline inner items js label left"
+    " link links list main mobile outer page post posts articles stories right row section site slot small sticky top unit widget wide wrap wrapper".split()
+)
+
 Block = tuple[tuple[str, ...], str, int]
 
 
+def _only_furniture(names: str) -> bool:
+    """Whether a name with a word for furniture has no other word that could name a part of an article."""
+    named = [n for n in names.split() if _CHROME.search(n)]
+    return any(all(_CHROME.fullmatch(w) or w in _PARTS or w.isdigit() for w in re.split(r"[_-]+", n) if w) for n in named)
+
+
 def _left_out(tag: str, names: str, attributes: dict[str, str], in_article: bool) -> bool:
     if "hidden" in attributes or attributes.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", attributes.get("style", "")):
         return True
@@ -51,6 +64,8 @@ def _left_out(tag: str, names: str, attributes: dict[str, str], in_article: bool
         return True
     if tag in ("main", "article") or tag in ("header", "h1") and in_article:
         return False
+    if in_article:
+        return tag == "header" or _only_furniture(names) and not _CONTENT.fullmatch(names)
     return tag == "header" or bool(_CHROME.search(names)) and not _CONTENT.search(names)
 
 
@@ -155,4 +170,4 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
 
     rest = [c for c in pages.columns if c not in (html_col, "text")]
     rows = pages.select(F.struct(*rest).alias("row"), F.col(html_col).alias("page"), host.alias("host")).join(winners, "host", "left").select("row", "page", "path")
-    return rows.mapInArrow(extracted, f"row {rows.schema['row'].dataType.simpleString()}, text string").select("row.*", "text")
+    return rows.mapInArrow(extracted, StructType([rows.schema["row"], StructField("text", StringType())])).select("row.*", "text")

@@ -125,6 +125,27 @@ def test_chat_layouts_and_control_strings(spark):
     assert same == [[("user", "a"), ("assistant", "b")]] * 3 + [[]] * 3
 
 
+def test_chat_records_with_parts_numbers_and_fields_of_several_layouts(spark):
+    records = {
+        '{"messages":[{"role":"user","content":[{"type":"text","text":"a"},{"type":"text","text":"b"}]},{"role":"assistant","content":7}]}': [("user", "ab"), ("assistant", "7")],
+        '{"messages":[{"role":"user","content":"a"}],"prompt":"p","system":"s"}': [("system", "s"), ("user", "a")],
+        '{"instruction":"i","input":"j","output":"o","system":"s"}': [("system", "s"), ("user", "i"), ("user", "j"), ("assistant", "o")],
+        '{"prompt":{"x":1},"response":null,"answer":"z"}': [("user", '{"x": 1}'), ("assistant", "")],
+        '{"messages":["a",{"role":"user","content":"b"}]}': [("", "a"), ("user", "b")],
+    }
+    rows = spark.createDataFrame([(i, r) for i, r in enumerate(records)], ["the id", "record"])
+    found = {r["the id"]: read_back(r.formatted) for r in format_records(rows).collect()}
+    assert found == dict(enumerate(records.values()))
+
+
+def test_sections_of_an_article_stay_whatever_their_name(spark):
+    parts = {"related-work": 1, "search-method": 1, "social-history": 1, "share-price": 1, "related-posts": 0, "share-buttons": 0, "social": 0, "ad-slot-2": 0, "comments": 0, "newsletter": 0}
+    inner = "".join(f"<section class='{name}'><p>Text of {name}.</p></section>" for name in parts)
+    page = f"<body><nav>Home</nav><article><h1>Title</h1><p>{'A long paragraph. ' * 20}</p>{inner}</article></body>"
+    found = extract_text(spark.createDataFrame([("http://a.example/1", page, 1)], ["url", "html", "page id"])).first()
+    assert [name for name in parts if f"Text of {name}." in found.text] == [name for name, stays in parts.items() if stays] and found["page id"] == 1
+
+
 def test_fingerprints_survive_a_shift(spark):
     text = re.sub(r"(\d+)", lambda m: str(hash(int(m[1]) * 7919) % 99991), " ".join(f"w{i}" for i in range(800)))
     rows = spark.createDataFrame([(1, text), (2, "A new start. " + text), (3, text), (4, None), (5, "")], "doc_id long, text string")
