@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casatel.llm.storage import discard, write_out
 from casatel.llm.words import mix, slices, word_hashes
 from casatel.session import new_work_dir
 
@@ -95,23 +96,21 @@ class Model:
 
 def train(docs: DataFrame, order: int = 2, text_col: str = "text") -> Model:
     """Counts all texts of `docs`. A null or empty text counts as its end token; repeated rows count again."""
-    spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "katz")
+    path = new_work_dir(docs.sparkSession, "katz")
     model = Model(order, f"{path}/grams", f"{path}/weights", 0, 0)
     keys = [f"context{k}" for k in range(1, order)]
-    counted = f"{path}/counts"
-    token_rows(docs, order, text_col).groupBy("word", *keys).agg(F.sum("times").alias("times")).write.parquet(counted)
-    counts = spark.read.parquet(counted)
-    single = counts.groupBy("word").agg(F.sum("times").alias("times"))
-    single.write.parquet(f"{path}/words")
-    single = spark.read.parquet(f"{path}/words")
+    counts = write_out(token_rows(docs, order, text_col).groupBy("word", *keys).agg(F.sum("times").alias("times")), f"{path}/counts")
+    single = write_out(counts.groupBy("word").agg(F.sum("times").alias("times")), f"{path}/words")
     totals = single.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     model.tokens, model.words = totals[0], totals[1]
     p = (F.col("times") + 1) / F.lit(float(model.tokens + model.words + 1))
-    single.select(F.lit(0).cast("long").alias("context"), "word", "times", p.alias("p")).write.parquet(f"{model.grams}/order=1")
+    lower = write_out(single.select(F.lit(0).cast("long").alias("context"), "word", "times", p.alias("p")), f"{model.grams}/order=1")
 
     for n in range(2, order + 1):
         context, shorter = F.col(f"context{n - 1}"), F.col(f"context{n - 2}") if n > 2 else F.lit(0).cast("long")
-        grams = counts.groupBy(context.alias("context"), shorter.alias("shorter"), "word").agg(F.sum("times").alias("times"))
+        grams = counts.select(context.alias("context"), shorter.alias("shorter"), "word", "times")
+        if n < order:  # the longest ones are counted already
+            grams = grams.groupBy("context", "shorter", "word").agg(F.sum("times").alias("times"))
         seen = {r["times"]: r["count"] for r in grams.where(F.col("times") <= DISCOUNTED + 1).groupBy("times").count().collect()}
         factor = F.lit(1.0)
         for r, d in enumerate(discounts(seen), 1):
@@ -119,12 +118,15 @@ def train(docs: DataFrame, order: int = 2, text_col: str = "text") -> Model:
         totals = grams.groupBy("context").agg(F.sum("times").alias("total"), F.min("times").alias("least"))
         # Every context must free something, or no unseen word could follow it.
         left = F.when(F.col("least") > DISCOUNTED, F.col("times") - 0.5).otherwise(factor * F.col("times"))
-        grams.join(totals, "context").select("context", "shorter", "word", "times", (left / F.col("total")).alias("p")).write.parquet(f"{model.grams}/order={n}")
+        seen_grams = grams.join(totals, "context").select("context", "shorter", "word", (left / F.col("total")).alias("p"))
+        higher = write_out(seen_grams, f"{model.grams}/order={n}")
         # An n-gram that was seen was also seen without its first word, so its lower probability needs no backing off.
-        lower = spark.read.parquet(f"{model.grams}/order={n - 1}").select(F.col("context").alias("shorter"), "word", F.col("p").alias("lower"))
-        held = spark.read.parquet(f"{model.grams}/order={n}").join(lower, ["shorter", "word"]).groupBy("context").agg(F.sum("p").alias("held"), F.sum("lower").alias("lower"))
+        known = lower.select(F.col("context").alias("shorter"), "word", F.col("p").alias("lower"))
+        held = higher.join(known, ["shorter", "word"]).groupBy("context").agg(F.sum("p").alias("held"), F.sum("lower").alias("lower"))
         weight = (1 - F.col("held")) / F.greatest(1 - F.col("lower"), F.lit(1e-12))
-        held.select("context", weight.alias("weight")).write.parquet(f"{model.weights}/order={n}")
+        write_out(held.select("context", weight.alias("weight")), f"{model.weights}/order={n}")
+        lower = higher
+    discard(counts, single)
     return model
 
 

@@ -12,6 +12,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casatel.llm.skew import join_split
+from casatel.llm.storage import stored
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -43,7 +46,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20,
         .where(F.col("docs") >= min_docs)
     )
     dropped = (
-        keyed.join(repeated, ["key", "key2"]).where(~F.col("id").eqNullSafe(F.col("keeper")))
+        join_split(keyed, stored(repeated, "repeated-lines"), ["key", "key2"], "docs").where(~F.col("id").eqNullSafe(F.col("keeper")))
         .groupBy(F.col("id").alias("of"), F.col("version").alias("of_version")).agg(F.collect_set("at").alias("gone"))
     )
     both = texts.join(dropped, F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")), "left")
