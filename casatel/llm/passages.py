@@ -43,11 +43,12 @@ def numbered(ids: DataFrame) -> DataFrame:
     return lines.join(shifts, "part").select("id", "version", (F.col("line") + F.col("shift")).alias("doc"))
 
 
-def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
+def repeated_windows(hashed: DataFrame, window: int) -> DataFrame:
     """Per `doc` that has any, the `starts` of its windows whose words also stand earlier.
 
-    `texts` has `doc`, in whose order texts stand, and the hashes of all `words`; it is read often: store it before."""
-    size = window // 2
+    `hashed` has `doc`, in whose order texts stand, and the hashes of all `words`. It is a stored table, which is
+    discarded once the windows to compare are found."""
+    size, texts = window // 2, hashed.where(F.size("words") >= window)
     # The place of every word of the corpus is one number, in which earlier means smaller.
     longest = (texts.agg(F.max(F.size("words"))).first()[0] or 0) + 1
     place = (F.col("doc") * longest + F.col("at")).alias("place")
@@ -79,7 +80,7 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     starts = starts.where((F.col("at") >= 0) & (F.col("at") <= F.size("words") - window))
     # Two hashes stand for the words: a false match is out of reach at any corpus size.
     windows = stored(starts.select(_hash(window).alias("key"), _hash(window, F.hash).alias("key2"), place), "windows")
-    discard(near)
+    discard(near, hashed)
     repeated = windows.groupBy("key", "key2").agg(F.min("place").alias("earliest"), F.count("*").alias("times")).where("times > 1")
     repeated = stored(repeated, "repeated-windows")
     later = join_split(windows, repeated, ["key", "key2"], "times").where("place != earliest").select(*of_place)
@@ -103,8 +104,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "doc
     same = F.col("_id").eqNullSafe(F.col("id")) & (F.col("_version") == F.col("version"))
     hashed = rows.select("_id", "_version", F.transform(_words(F.col("row")[text_col]), lambda word: F.xxhash64(word)).alias("words"))
     texts = stored(hashed.join(numbers, same).select("doc", "words"), "word-hashes")
-    starts = repeated_windows(texts.where(F.size("words") >= window), window).join(numbers, "doc")
-    discard(texts)
+    starts = repeated_windows(texts, window).join(numbers, "doc")
     ends = F.array_except("starts", F.transform("starts", lambda at: at - 1))
     gone = F.array_union("starts", F.flatten(F.transform(ends, lambda at: F.sequence(at, at + window - 1))))
     split = rows.join(starts, same, "left").select(
