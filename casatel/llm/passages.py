@@ -76,16 +76,19 @@ def repeated_windows(hashed: DataFrame, window: int) -> DataFrame:
     discard(*hits)
     first = F.array_except("hits", F.transform("hits", lambda at: at + 1))
     before = F.flatten(F.transform(first, lambda at: F.sequence(at - size, at - 1)))
-    starts = texts.join(near, "doc").select("doc", "words", F.explode(F.array_union("hits", before)).alias("at"))
-    starts = starts.where((F.col("at") >= 0) & (F.col("at") <= F.size("words") - window))
-    # Two hashes stand for the words: a false match is out of reach at any corpus size.
-    windows = stored(starts.select(_hash(window).alias("key"), _hash(window, F.hash).alias("key2"), place), "windows")
+    windows = []
+    for k in range(PASSES):
+        starts = texts.where(F.pmod("doc", F.lit(PASSES)) == k).join(near, "doc").select("doc", "words", F.explode(F.array_union("hits", before)).alias("at"))
+        starts = starts.where((F.col("at") >= 0) & (F.col("at") <= F.size("words") - window))
+        # Two hashes stand for the words: a false match is out of reach at any corpus size.
+        windows.append(stored(starts.select(_hash(window).alias("key"), _hash(window, F.hash).alias("key2"), place), "windows"))
+    every = reduce(DataFrame.union, windows)
     discard(near, hashed)
-    repeated = windows.groupBy("key", "key2").agg(F.min("place").alias("earliest"), F.count("*").alias("times")).where("times > 1")
+    repeated = every.groupBy("key", "key2").agg(F.min("place").alias("earliest"), F.count("*").alias("times")).where("times > 1")
     repeated = stored(repeated, "repeated-windows")
-    later = join_split(windows, repeated, ["key", "key2"], "times").where("place != earliest").select(*of_place)
+    later = join_split(every, repeated, ["key", "key2"], "times").where("place != earliest").select(*of_place)
     starts = stored(later.groupBy("doc").agg(F.collect_set("at").alias("starts")), "repeated-starts")
-    discard(windows, repeated)
+    discard(*windows, repeated)
     return starts
 
 
