@@ -28,7 +28,7 @@ from casatel.operators.decode import distinct_decoded
 from casatel.operators.registry import with_location
 from casatel.session import configure, new_work_dir
 from casatel.sources.schemas import BATCH_LOG_SCHEMA
-from casatel.sources.store import TableStore
+from casatel.sources.store import NO_MONTH, TableStore, months_of
 from casatel.sources.tables import Tables
 
 READING_OUTCOMES = "reading_outcomes"
@@ -45,46 +45,57 @@ def new_write_id(job: str, label: str | None = None) -> str:
     return "-".join(x for x in (job, label, uuid.uuid4().hex[:16]) if x)
 
 
-def _new_only(store: TableStore, table: str, verdicts: DataFrame, keys: list[str]) -> DataFrame:
+def _new_only(store: TableStore, table: str, rows: DataFrame, keys: list[str], months: list[str]) -> DataFrame:
     """Drop records that a finished run already took."""
     if not store.has_table(table):
-        return verdicts
-    seen = store.read(table, verdicts.schema).select(*keys)
-    return verdicts.join(seen, keys, "left_anti")
+        return rows
+    seen = store.read(table, rows.schema, months).select(*keys)
+    return rows.join(seen, keys, "left_anti")
 
 
-def store_verdicts(store: TableStore, verdicts: DataFrame, write_id: str, job: str, write_rest) -> DataFrame:
-    """Write one run's verdicts and everything derived from them; returns the verdicts as stored.
+def store_new(store: TableStore, table: str, rows: DataFrame, keys: list[str], ts_col: str, months: list[str], write_id: str, write_rest) -> DataFrame:
+    """Write those of `rows` whose keys `table` lacks, and everything derived from them; returns them as stored.
 
-    The verdicts are published last, and only then do the run's rows in the other tables count. If a run
-    breaks off before, the next one handles its records again. If another run took some of the records
+    Copies of a record have the same time, so they are looked up in the `months` of the input only, however long
+    the table's history is. The rows are published last, and only then does what `write_rest` wrote as a part of them
+    count. If a run breaks off before, the next one handles its records again. If another run took some of the records
     in the meantime, all is written anew without these. So none is lost or stored twice."""
+    months = [*months, NO_MONTH]
+    while True:
+        attempt, since = f"{write_id}-{uuid.uuid4().hex[:8]}", store.version(table)
+        written = store.write(table, _new_only(store, table, rows, keys, months), attempt, ts_col)
+        new = store.read_unpublished(table, written, rows.schema)
+        write_rest(new, attempt)
+        while (now := store.version(table)) == since or _new_only(store, table, new, keys, months).count() == new.count():
+            if store.commit(table, attempt, written, version=now):
+                return new
+
+
+def store_verdicts(store: TableStore, verdicts: DataFrame, months: list[str], write_id: str, job: str, write_rest) -> DataFrame:
+    """Write one run's new verdicts with their stored and quarantined rows; `months` are those of the raw input."""
     outcome_table, ts_col, keys = {
         READINGS: (READING_OUTCOMES, "received_at", ["batch_id", "position"]),
         MESSAGES: (MESSAGE_OUTCOMES, "broker_time", ["topic", "partition", "offset"]),
     }[job]
     source = "reading_batches" if job == READINGS else "sensor_messages"
-    while True:
-        attempt, since = f"{write_id}-{uuid.uuid4().hex[:8]}", store.version(outcome_table)
-        months = store.write(outcome_table, _new_only(store, outcome_table, verdicts, keys), attempt, ts_col)
-        outcomes = store.read_unpublished(outcome_table, months, verdicts.schema)
+
+    def write_derived(outcomes: DataFrame, attempt: str) -> None:
         for table in K.STORED_TABLES:
             store.append(table, I.stored_rows(outcomes, table), attempt, part_of=outcome_table)
         store.append(QUARANTINE, I.quarantine_rows(outcomes, source), attempt, ts_col="received_at", part_of=outcome_table)
         write_rest(outcomes, attempt)
-        while (now := store.version(outcome_table)) == since or _new_only(store, outcome_table, outcomes, keys).count() == outcomes.count():
-            if store.commit(outcome_table, attempt, months, version=now):
-                return outcomes
+
+    return store_new(store, outcome_table, verdicts, keys, ts_col, months, write_id, write_derived)
 
 
-def store_reading_verdicts(store: TableStore, verdicts: DataFrame, write_id: str) -> DataFrame:
+def store_reading_verdicts(store: TableStore, verdicts: DataFrame, months: list[str], write_id: str) -> DataFrame:
     """Write one run's reading verdicts, stored rows, quarantine and batch log."""
     started = time.time()
 
     def log(outcomes: DataFrame, attempt: str) -> None:
         store.append(BATCH_LOG, batch_log_rows(outcomes, time.time() - started), attempt, ts_col="received_at", part_of=READING_OUTCOMES)
 
-    return store_verdicts(store, verdicts, write_id, READINGS, log)
+    return store_verdicts(store, verdicts, months, write_id, READINGS, log)
 
 
 def batch_log_rows(outcomes: DataFrame, elapsed_seconds: float) -> DataFrame:
@@ -110,9 +121,9 @@ def batch_log_rows(outcomes: DataFrame, elapsed_seconds: float) -> DataFrame:
 BATCH_LOG_COLUMNS = ("batch_id", "received_at", "batch_size", "stored_count", "error_count", "processing_time")
 
 
-def store_message_verdicts(store: TableStore, verdicts: DataFrame, write_id: str) -> DataFrame:
+def store_message_verdicts(store: TableStore, verdicts: DataFrame, months: list[str], write_id: str) -> DataFrame:
     """Write one run's message verdicts, stored rows, points and quarantine."""
-    return store_verdicts(store, verdicts, write_id, MESSAGES, lambda outcomes, attempt: write_points(store, I.timeseries_points(outcomes), attempt))
+    return store_verdicts(store, verdicts, months, write_id, MESSAGES, lambda outcomes, attempt: write_points(store, I.timeseries_points(outcomes), attempt))
 
 
 def points_dir(store: TableStore) -> str:
@@ -148,7 +159,7 @@ def run_reading_ingest(spark: SparkSession, root: str, store: str | None = None,
     ts = TableStore(spark, store or new_work_dir(spark, "ingest-batches"))
     t = Tables(spark, root)
     verdicts = I.reading_verdicts(t.reading_batches, t.sensors, as_of)
-    store_reading_verdicts(ts, verdicts, new_write_id(READINGS, write_id))
+    store_reading_verdicts(ts, verdicts, months_of(t.reading_batches, "received_at"), new_write_id(READINGS, write_id))
     return ts
 
 
@@ -194,7 +205,7 @@ def run_message_ingest(spark: SparkSession, root: str, store: str | None = None,
     ts = TableStore(spark, store or new_work_dir(spark, "ingest-messages"))
     t = Tables(spark, root)
     verdicts = I.message_verdicts(t.sensor_messages, t.sensors, as_of)
-    store_message_verdicts(ts, verdicts, new_write_id(MESSAGES, write_id))
+    store_message_verdicts(ts, verdicts, months_of(t.sensor_messages), new_write_id(MESSAGES, write_id))
     return ts
 
 

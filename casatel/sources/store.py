@@ -32,6 +32,8 @@ from casatel.session import configure
 
 # Month key of an unpartitioned table's single entry.
 SNAPSHOT = "*"
+# Month key of rows without a timestamp, as Spark names their folder.
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 # Write id under which a store takes in the rows that a table had before.
 GIVEN = "given"
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from casatel import constants as K
 from casatel.functions.numeric import cents
@@ -13,9 +14,10 @@ from casatel.operators import decode as D
 from casatel.operators import quality as Q
 from casatel.operators import validate as V
 from casatel.operators.registry import sized_broadcast
+from casatel.plans.ingest import store_new
 from casatel.session import new_work_dir
 from casatel.sources.schemas import METRICS
-from casatel.sources.store import TableStore
+from casatel.sources.store import TableStore, months_of
 from casatel.sources.tables import Tables, stream_table, table_path
 from casatel.streaming.common import epoch_write_id, query_id, run_to_end, streaming_session
 
@@ -23,12 +25,6 @@ ANALYTICS_TABLE = "sensor_analytics"
 METRIC_SCHEMA = METRICS
 
 
-def publish(df: DataFrame, path: str, epoch_id: int) -> None:
-    """Write a micro-batch's changed rows under `epoch=N`; a replayed epoch
-    replaces its own folder and nothing else."""
-    df.write.mode("overwrite").parquet(f"{path}/epoch={int(epoch_id)}")
-
-
 def _paths(root: str, paths: dict | None) -> dict[str, str]:
     return {n: (paths or {}).get(n) or table_path(root, n) for n in K.STORED_TABLES}
 
@@ -129,81 +125,89 @@ def window_metric_rows(closed: DataFrame) -> DataFrame:
     return A.metric_rows(closed, metrics, keys).select(*A.SENSOR_ANALYTICS_COLUMNS)
 
 
-COUNTERS = "quality_counters_updates"
+# The readings counted so far, by month, and what each micro-batch added to the counters.
+COUNTED, COUNTS = "counted_readings", "quality_counts"
 
 
 def stream_quality_counters(spark: SparkSession, root: str, store: str | None = None,
                             source_path: str | None = None, checkpoint: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running validator counters per sensor type; each micro-batch publishes
-    the types whose counts changed."""
+    """Running validator counters per sensor type; each micro-batch publishes what it adds to them.
+
+    Readings redelivered in a later micro-batch are looked up among the counted ones of their month."""
     streaming_session(spark)
     ts = TableStore(spark, store or new_work_dir(spark, "stream-quality"))
+    checkpoint = checkpoint or f"{ts.path}/_checkpoints/quality"
     source = stream_table(spark, source_path or table_path(root, "reading_batches"), "reading_batches",
                           max_files_per_trigger)
-    fresh = source.dropDuplicates(["batch_id", "position"])
-    validated = V.validate_readings(D.decode_reading_batches(fresh, dedupe=False))
-    counts = Q.counted_rows(validated).groupBy("sensor_type").agg(*Q.counter_aggs())
+
+    def add_counts(new: DataFrame, attempt: str) -> None:
+        counts = new.groupBy("sensor_type").agg(F.max("received_at").alias("received_at"), *Q.counter_aggs())
+        ts.append(COUNTS, counts, attempt, ts_col="received_at", part_of=COUNTED)
 
     def write_epoch(df: DataFrame, epoch_id: int) -> None:
-        publish(df, f"{ts.path}/{COUNTERS}", epoch_id)
+        counted = Q.counted_rows(V.validate_readings(D.decode_reading_batches(df)))
+        counted = counted.select("batch_id", "position", "received_at", "sensor_type", "error")
+        write_id = epoch_write_id(ts, "quality", checkpoint, epoch_id)
+        store_new(ts, COUNTED, counted, ["batch_id", "position"], "received_at", months_of(df, "received_at"), write_id, add_counts)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(write_epoch).option(
-        "checkpointLocation", checkpoint or f"{ts.path}/_checkpoints/quality"
-    )
-    run_to_end(writer, f"quality_counters_{abs(hash(ts.path)) % 10**8}")
+    run_to_end(source.writeStream.foreachBatch(write_epoch).option("checkpointLocation", checkpoint), f"quality_counters_{abs(hash(ts.path)) % 10**8}")
     return current_counters(ts)
 
 
 def current_counters(ts: TableStore) -> DataFrame:
-    """Newest published counters per type (zeros for a type never seen)."""
-    spark = ts.spark
-    path = f"{ts.path}/{COUNTERS}"
-    if not ts.fs.exists(path):
-        empty = spark.createDataFrame([], "sensor_type string, total_readings long, invalid_readings long, "
-                                          "missing_values long, out_of_range_values long")
-        return Q.with_all_types(empty)
-    updates = spark.read.parquet(path)
-    latest = updates.groupBy("sensor_type").agg(
-        F.max_by(F.struct(*Q.COUNTER_COLUMNS[1:]), "epoch").alias("c")
-    ).select("sensor_type", *[F.col(f"c.{c}").alias(c) for c in Q.COUNTER_COLUMNS[1:]])
-    return Q.with_all_types(latest)
+    """The counters per type over all finished micro-batches (zeros for a type never seen)."""
+    names = Q.COUNTER_COLUMNS[1:]
+    added = ts.read(COUNTS, StructType([StructField("sensor_type", StringType()), *(StructField(c, LongType()) for c in names)]))
+    return Q.with_all_types(added.groupBy("sensor_type").agg(*(F.sum(c).alias(c) for c in names)))
+
 
+# One row per sensor, and the rows that each micro-batch changed.
+LATEST, LATEST_CHANGES = "latest_state", "latest_state_changes"
+LATEST_SCHEMA = StructType([
+    StructField("sensor_type", StringType()), StructField("sensor_id", StringType()), StructField("id", LongType()),
+    StructField("value", DoubleType()), StructField("timestamp", TimestampType()), StructField("location", StringType()),
+])
 
-LATEST = "latest_state_updates"
+
+def newest(rows: DataFrame) -> DataFrame:
+    """Each sensor's row with the greatest timestamp, then the greatest id."""
+    rest = [c for c in rows.columns if c not in ("sensor_type", "sensor_id", "timestamp", "id")]
+    top = rows.groupBy("sensor_type", "sensor_id").agg(F.max(F.struct("timestamp", "id", *rest)).alias("top"))
+    return top.select("sensor_type", "sensor_id", "top.*")
 
 
 def stream_latest_state(spark: SparkSession, root: str, store: str | None = None, paths: dict | None = None,
                         checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each registered sensor's newest reading, kept current as stored rows
-    arrive; each micro-batch publishes the sensors whose state changed."""
+    """Each registered sensor's newest reading, kept current as stored rows arrive.
+
+    Each micro-batch merges its newest readings into the state, a table of one row per sensor, and publishes the changed
+    rows beside it."""
     streaming_session(spark)
     ts = TableStore(spark, store or new_work_dir(spark, "stream-latest"))
-    sensors = Tables(spark, root).sensors.select(F.col("sensor_id").alias("_reg_id"), "location")
-    rows = stored_reading_stream(spark, root, paths, max_files_per_trigger)
-    joined = rows.join(sized_broadcast(sensors), rows["sensor_id"] == F.col("_reg_id"))
-    latest = joined.groupBy("sensor_type", "sensor_id").agg(
-        F.max(F.struct("timestamp", "id", "value", "location")).alias("top")
-    )
+    checkpoint = checkpoint or f"{ts.path}/_checkpoints/latest"
+    sensors = sized_broadcast(Tables(spark, root).sensors.select("sensor_id", "location"))
+    written: list[str] = []
 
     def write_epoch(df: DataFrame, epoch_id: int) -> None:
-        out = df.select(
-            "sensor_type", "sensor_id", F.col("top.id").alias("id"), F.col("top.value").alias("value"),
-            F.col("top.timestamp").alias("timestamp"), F.col("top.location").alias("location"),
-        )
-        publish(out, f"{ts.path}/{LATEST}", epoch_id)
-
-    writer = latest.writeStream.outputMode("update").foreachBatch(write_epoch).option(
-        "checkpointLocation", checkpoint or f"{ts.path}/_checkpoints/latest"
-    )
-    run_to_end(writer, f"latest_state_{abs(hash(ts.path)) % 10**8}")
+        write_id = epoch_write_id(ts, "latest", checkpoint, epoch_id)
+        if write_id in (ts.manifest(LATEST) or {}).get("writes", []):
+            return  # repeated after its state was published
+        before = current_latest(ts)
+        arrived = newest(df.select("sensor_type", "sensor_id", "timestamp", "id", "value")).join(sensors, "sensor_id")
+        changes = newest(before.unionByName(arrived)).select(*before.columns).subtract(before)
+        months = ts.write(LATEST_CHANGES, changes, write_id)
+        changes = ts.read_unpublished(LATEST_CHANGES, months, LATEST_SCHEMA)
+        ts.commit(LATEST_CHANGES, write_id, months, part_of=LATEST)
+        ts.write_snapshot(LATEST, newest(before.unionByName(changes)), write_id)
+        written.append(f"{ts.path}/{LATEST}/data/{write_id}")
+        if len(written) > 2:  # readers may still be at the state before
+            ts.fs.delete(written.pop(0))
+
+    rows = stored_reading_stream(spark, root, paths, max_files_per_trigger)
+    run_to_end(rows.writeStream.foreachBatch(write_epoch).option("checkpointLocation", checkpoint), f"latest_state_{abs(hash(ts.path)) % 10**8}")
     return current_latest(ts)
 
 
 def current_latest(ts: TableStore) -> DataFrame:
-    updates = ts.spark.read.parquet(f"{ts.path}/{LATEST}")
-    top = updates.groupBy("sensor_type", "sensor_id").agg(
-        F.max(F.struct("timestamp", "id", "value", "location")).alias("t")
-    )
-    return top.select("sensor_type", "sensor_id", F.col("t.id").alias("id"), F.col("t.value").alias("value"),
-                      F.col("t.timestamp").alias("timestamp"), F.col("t.location").alias("location"))
+    return ts.read(LATEST, LATEST_SCHEMA)

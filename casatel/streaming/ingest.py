@@ -2,8 +2,8 @@
 
 Each micro-batch runs the same verdicts and writes as the batch jobs, under
 the write id of its epoch. Readings redelivered in a later micro-batch are
-dropped by streaming deduplication on (batch_id, position), whose keys live
-in the checkpointed state store.
+found in the stored outcomes of their month, so the streams keep no state that
+grows with their history.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from casatel import constants as K
 from casatel.operators import ingest as I
 from casatel.plans import ingest as PI
 from casatel.session import new_work_dir
-from casatel.sources.store import TableStore
+from casatel.sources.store import TableStore, months_of
 from casatel.sources.tables import Tables, stream_table, table_path
 from casatel.streaming.common import epoch_write_id, run_to_end, streaming_session
 
@@ -50,20 +50,19 @@ def stream_ingest_reading_batches(spark: SparkSession, root: str, store: str | N
     sensors = Tables(spark, root).sensors
     source = stream_table(spark, source_path or table_path(root, "reading_batches"), "reading_batches",
                           max_files_per_trigger)
-    fresh = source.dropDuplicates(["batch_id", "position"])
 
     def write_epoch(df: DataFrame, epoch_id: int) -> None:
         started = time.time()
-        verdicts = I.reading_verdicts(df, sensors, as_of, dedupe=False)
+        verdicts = I.reading_verdicts(df, sensors, as_of)
         wid = epoch_write_id(ts, PI.READINGS, checkpoint, epoch_id)
 
         def log(outcomes: DataFrame, attempt: str) -> None:
             row = micro_batch_log_row(outcomes, epoch_id, time.time() - started)
             ts.append(MICRO_BATCH_LOG, row, attempt, ts_col="received_at", part_of=PI.READING_OUTCOMES)
 
-        PI.store_verdicts(ts, verdicts, wid, PI.READINGS, log)
+        PI.store_verdicts(ts, verdicts, months_of(df, "received_at"), wid, PI.READINGS, log)
 
-    writer = fresh.writeStream.foreachBatch(write_epoch).option(
+    writer = source.writeStream.foreachBatch(write_epoch).option(
         "checkpointLocation", checkpoint
     )
     run_to_end(writer, f"ingest_reading_batches_{abs(hash(ts.path)) % 10**8}")
@@ -86,7 +85,7 @@ def stream_ingest_messages(spark: SparkSession, root: str, store: str | None = N
 
     def write_epoch(df: DataFrame, epoch_id: int) -> None:
         verdicts = I.message_verdicts(df, sensors, as_of)
-        PI.store_message_verdicts(ts, verdicts, epoch_write_id(ts, PI.MESSAGES, checkpoint, epoch_id))
+        PI.store_message_verdicts(ts, verdicts, months_of(df), epoch_write_id(ts, PI.MESSAGES, checkpoint, epoch_id))
 
     writer = source.writeStream.foreachBatch(write_epoch).option(
         "checkpointLocation", checkpoint

@@ -12,7 +12,7 @@ from casatel.plans import analytics as PA
 from casatel.plans import ingest as PI
 from casatel.plans import monitoring as PM
 from casatel.plans import quality as PQ
-from casatel.sources.store import TableStore
+from casatel.sources.store import NO_MONTH, TableStore
 from casatel.sources.schemas import TABLE_SCHEMAS
 from casatel.streaming import alerts as SAL
 from casatel.streaming import analytics as SA
@@ -89,14 +89,51 @@ def test_stream_quality_counters_equal_batch(spark, sf0001):
     src = split_files(f"{sf0001}/reading_batches.parquet", 4, os.path.join(work, "in"))
     got = SA.stream_quality_counters(spark, sf0001, os.path.join(work, "s"), source_path=src, max_files_per_trigger=1)
     assert spark_rows(got) == spark_rows(PQ.quality_counters(spark, sf0001))
+    # All readings once more, as files that the stream has not seen: none counts again.
+    split_files(f"{sf0001}/reading_batches.parquet", 2, os.path.join(work, "again"))
+    for name in os.listdir(os.path.join(work, "again")):
+        os.rename(os.path.join(work, "again", name), os.path.join(src, f"again-{name}"))
+    again = SA.stream_quality_counters(spark, sf0001, os.path.join(work, "s"), source_path=src, max_files_per_trigger=1)
+    assert spark_rows(again) == spark_rows(PQ.quality_counters(spark, sf0001))
+
+
+def test_copies_are_looked_up_in_the_months_of_the_input_only(spark, sf0001, monkeypatch):
+    store = os.path.join(_work(), "store")
+    PI.ingest_reading_batches(spark, sf0001, store)
+    asked, read = [], TableStore.read
+
+    def noted(self, table, schema, months=None):
+        if table == PI.READING_OUTCOMES:
+            asked.append(months)
+        return read(self, table, schema, months)
+
+    monkeypatch.setattr(TableStore, "read", noted)
+    root = _work()
+    os.symlink(f"{sf0001}/sensors.parquet", f"{root}/sensors.parquet")
+    spark.read.parquet(f"{sf0001}/reading_batches.parquet").orderBy("received_at").limit(5).write.parquet(f"{root}/reading_batches.parquet")
+    PI.run_reading_ingest(spark, root, store)
+    assert asked and all(len(set(months) - {NO_MONTH}) == 1 for months in asked)
 
 
 def test_stream_latest_state_equals_batch(spark, sf0001):
     work = _work()
     paths = {t: split_files(f"{sf0001}/{t}.parquet", 3, os.path.join(work, t))
              for t in ("temperature_readings", "humidity_readings", "motion_events")}
-    got = SA.stream_latest_state(spark, sf0001, os.path.join(work, "s"), paths=paths, max_files_per_trigger=1)
-    assert spark_rows(got) == spark_rows(PA.latest_readings(spark, sf0001))
+    store = os.path.join(work, "s")
+    got = SA.stream_latest_state(spark, sf0001, store, paths=paths, max_files_per_trigger=1)
+    expected = spark_rows(PA.latest_readings(spark, sf0001).select(*got.columns))
+    assert spark_rows(got) == expected
+    # The changes of all micro-batches lead to the same state, and a finished stream changes nothing.
+    changes = TableStore(spark, store).read(SA.LATEST_CHANGES, got.schema)
+    assert changes.count() > got.count() and spark_rows(SA.newest(changes).select(*got.columns)) == expected
+    assert spark_rows(SA.stream_latest_state(spark, sf0001, store, paths=paths)) == expected
+
+
+def test_latest_state_without_readings_is_empty(spark):
+    root = _work()
+    for table in ("temperature_readings", "humidity_readings", "motion_events", "sensors"):
+        spark.createDataFrame([], TABLE_SCHEMAS[table]).write.parquet(f"{root}/{table}.parquet")
+    assert SA.stream_latest_state(spark, root).count() == 0
 
 
 def test_stream_windows_single_batch_equal_closed_batch_windows(spark, sf0001):
