@@ -1,101 +1,75 @@
-"""Streaming sustained alerts with per-sensor state.
+"""Streaming sustained alerts.
 
-Rows can arrive out of order and a run can span micro-batches, so each
-sensor's state buffers the rows the watermark has not passed yet, plus the
-run open among the rows it has passed. Rows are settled in (timestamp, id)
-order once they are below the watermark (no earlier row can still arrive);
-a settled row at or below the limit ends the open run, which is reported
-then if it lasted long enough. A row that arrives below the watermark is dropped.
-The state is in the checkpoint, and each alert is emitted in exactly one micro-batch.
+Rows can arrive out of order and a run can span micro-batches. The state is a table of
+the rows that the watermark has not passed yet, and of each sensor's run that was open when it
+did, as one row. Each micro-batch adds its rows, finds the runs among all rows behind the
+watermark (no earlier row can still arrive there) and reports those that another row ended.
+Runs are found by sensor and day, so no task holds a sensor's whole history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from casatel.operators.runs import consecutive_runs
 from casatel.session import new_work_dir
 from casatel.sources.schemas import SUSTAINED_ALERTS
 from casatel.sources.store import TableStore
 from casatel.sources.tables import stream_table, table_path
-from casatel.streaming.common import epoch_write_id, run_to_end, streaming_session
+from casatel.streaming.common import epoch_write_id, run_to_end, streaming_session, watermark
 
 ALERTS = "sustained_alerts"
-# Spark drops rows at its watermark too. It is kept this much behind the job's own, at which rows still count.
-LAG_MS = 1
-OUTPUT_SCHEMA = "sensor_id string, run_start timestamp, run_end timestamp, readings long, max_value double"
-STATE_SCHEMA = (
-    "pend_ts array<long>, pend_id array<long>, pend_val array<double>, "
-    "run_start long, run_end long, run_n long, run_max double"
-)
+STATE = "sensor_id string, timestamp timestamp, id long, run_start timestamp, run_end timestamp, readings long, max_value double, ended boolean"
+
+
+def single_runs(readings: DataFrame) -> DataFrame:
+    """Each reading in the shape of a run of its own, at the place of its last row."""
+    at = F.col("timestamp")
+    return readings.where(F.col("sensor_id").isNotNull() & at.isNotNull()).select(
+        "sensor_id", "timestamp", "id", at.alias("run_start"), at.alias("run_end"), F.lit(1).cast("long").alias("readings"),
+        F.col("value").cast("double").alias("max_value"),
+    )
 
 
-def alert_state_function(limit: float, duration_us: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sensor_id = key[0]
-        if state.exists:
-            pts, pid, pval, rs, re_, rn, rmax = state.get
-            pend = list(zip(pts or [], pid or [], pval or []))
-        else:
-            pend, rs, re_, rn, rmax = [], None, None, 0, None
-        watermark_us = (state.getCurrentWatermarkMs() + LAG_MS) * 1000
-        for pdf in batches:
-            pdf = pdf[pdf["ts_us"] >= watermark_us]
-            pend.extend(zip(pdf["ts_us"].tolist(), pdf["id"].tolist(), pdf["value"].tolist()))
-        pend.sort()
-        settled = [p for p in pend if p[0] < watermark_us]
-        pend = [p for p in pend if p[0] >= watermark_us]
-        fired = []
-        for t, _, v in settled:
-            if v > limit:
-                if rs is None:
-                    rs, rn, rmax = t, 0, v
-                re_, rn, rmax = t, rn + 1, max(rmax, v)
-            elif rs is not None:
-                if re_ - rs >= duration_us:
-                    fired.append((sensor_id, rs, re_, rn, rmax))
-                rs, re_, rn, rmax = None, None, 0, None
-        state.update((
-            [p[0] for p in pend], [p[1] for p in pend], [p[2] for p in pend], rs, re_, rn, rmax,
-        ))
-        if pend:
-            state.setTimeoutTimestamp(max(pend[0][0] // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        if fired:
-            out = pd.DataFrame(fired, columns=["sensor_id", "run_start", "run_end", "readings", "max_value"])
-            out["run_start"] = pd.to_datetime(out["run_start"], unit="us")
-            out["run_end"] = pd.to_datetime(out["run_end"], unit="us")
-            yield out
-    return step
+def joined_runs(settled: DataFrame, limit: float) -> DataFrame:
+    """Runs above the limit among rows in the shape of runs, and whether another row `ended` them."""
+    runs = consecutive_runs(
+        settled, ["sensor_id"], ["timestamp", "id"], F.col("max_value") > limit, F.date_trunc("day", F.col("timestamp")),
+        {"run_start": ("min", "run_start"), "run_end": ("max", "run_end"), "readings": ("sum", "readings"), "max_value": ("max", "max_value"), "id": ("last", "id")},
+    ).drop("rows").withColumn("timestamp", F.col("run_end"))
+    last = settled.groupBy("sensor_id").agg(F.max(F.struct("timestamp", "id")).alias("last"))
+    return runs.join(last, "sensor_id").withColumn("ended", ~F.struct("timestamp", "id").eqNullSafe(F.col("last"))).drop("last")
 
 
 def stream_sustained_alerts(spark: SparkSession, root: str, store: str | None = None, limit: float = 30.0,
                             duration_minutes: float = 5.0, delay: str = "1 hour", source_path: str | None = None,
                             checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Sustained temperature alerts over stored readings as they arrive."""
+    """Sustained temperature alerts over stored readings as they arrive, each reported once.
+
+    The watermark is the greatest timestamp of earlier micro-batches less `delay`; rows that arrive below it are dropped.
+    The state lies in the checkpoint, and a repeated micro-batch starts from the state before it."""
     streaming_session(spark)
     ts = TableStore(spark, store or new_work_dir(spark, "stream-alerts"))
     checkpoint = checkpoint or f"{ts.path}/_checkpoints/alerts"
-    rows = stream_table(spark, source_path or table_path(root, "temperature_readings"), "temperature_readings",
-                        max_files_per_trigger)
-    rows = rows.where(F.col("sensor_id").isNotNull()).withWatermark("timestamp", f"{delay} {LAG_MS} milliseconds")
-    prepared = rows.select(
-        "sensor_id", "timestamp", F.unix_micros("timestamp").alias("ts_us"), "id",
-        F.col("value").cast("double").alias("value"),
-    )
-    alerts = prepared.groupBy("sensor_id").applyInPandasWithState(
-        alert_state_function(limit, int(duration_minutes * 60 * 1_000_000)),
-        OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout,
-    )
+    written: list[str] = []
 
     def write_epoch(df: DataFrame, epoch_id: int) -> None:
-        ts.append(ALERTS, df, epoch_write_id(ts, "alerts", checkpoint, epoch_id), ts_col="run_start")
+        rows = single_runs(df)
+        if epoch_id:
+            before = ts.spark.read.schema(STATE).parquet(f"{checkpoint}/open_runs/epoch={epoch_id - 1}").where("not ended").drop("ended")
+            rows = before.unionByName(rows.where(F.col("timestamp") >= watermark(before, "timestamp", delay)))
+        passed = watermark(rows, "timestamp", delay)
+        waiting = rows.where(F.col("timestamp") >= passed).withColumn("ended", F.lit(False))
+        written.append(f"{checkpoint}/open_runs/epoch={epoch_id}")
+        waiting.unionByName(joined_runs(rows.where(F.col("timestamp") < passed), limit)).write.mode("overwrite").parquet(written[-1])
+        lasted = F.unix_micros("run_end") - F.unix_micros("run_start")
+        fired = ts.spark.read.schema(STATE).parquet(written[-1]).where(F.col("ended") & (lasted >= int(duration_minutes * 60 * 1_000_000)))
+        ts.append(ALERTS, fired.select(*SUSTAINED_ALERTS.names), epoch_write_id(ts, "alerts", checkpoint, epoch_id), ts_col="run_start")
+        if len(written) > 2:  # a repeated micro-batch needs only the state before it
+            ts.fs.delete(written.pop(0))
 
-    writer = alerts.writeStream.outputMode("append").foreachBatch(write_epoch).option(
-        "checkpointLocation", checkpoint
-    )
-    run_to_end(writer, f"sustained_alerts_{abs(hash(ts.path)) % 10**8}")
+    rows = stream_table(spark, source_path or table_path(root, "temperature_readings"), "temperature_readings",
+                        max_files_per_trigger)
+    run_to_end(rows.writeStream.foreachBatch(write_epoch).option("checkpointLocation", checkpoint), f"sustained_alerts_{abs(hash(ts.path)) % 10**8}")
     return ts.read(ALERTS, SUSTAINED_ALERTS)

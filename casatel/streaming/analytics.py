@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -19,7 +19,7 @@ from casatel.session import new_work_dir
 from casatel.sources.schemas import METRICS
 from casatel.sources.store import TableStore, months_of
 from casatel.sources.tables import Tables, stream_table, table_path
-from casatel.streaming.common import epoch_write_id, query_id, run_to_end, streaming_session
+from casatel.streaming.common import epoch_write_id, query_id, run_to_end, streaming_session, watermark
 
 ANALYTICS_TABLE = "sensor_analytics"
 METRIC_SCHEMA = METRICS
@@ -81,23 +81,20 @@ def stream_window_analytics(spark: SparkSession, root: str, store: str | None =
     checkpoint = checkpoint or f"{ts.path}/_checkpoints/windows"
     written: list[str] = []
 
-    def watermark(windows: DataFrame) -> Column:
-        """The window with the greatest timestamp ends after it, so it is open and keeps that timestamp."""
-        return F.timestamp_micros(F.lit(windows.agg(F.unix_micros(F.max("last") - F.expr(f"interval {delay}"))).first()[0]))
-
     def write_epoch(df: DataFrame, epoch_id: int) -> None:
         state = f"{ts.path}/open_windows/{query_id(ts, checkpoint)}"
         if epoch_id == 0:
             windows = partial_windows(df, size_minutes)
         else:
             before = ts.spark.read.parquet(f"{state}/epoch={epoch_id - 1}")
-            passed = watermark(before)
+            passed = watermark(before, "last", delay)
             fresh = partial_windows(df.where(F.col("timestamp") >= passed), size_minutes)
             windows = merged_windows(before.where(F.col("window_end") > passed).unionByName(fresh))
         windows.write.mode("overwrite").parquet(f"{state}/epoch={epoch_id}")
         written.append(f"{state}/epoch={epoch_id}")
         windows = ts.spark.read.schema(windows.schema).parquet(written[-1])
-        closed = windows.where(F.col("window_end") <= watermark(windows))
+        # The window with the greatest timestamp ends after it, so it is open and keeps that timestamp.
+        closed = windows.where(F.col("window_end") <= watermark(windows, "last", delay))
         ts.append(ANALYTICS_TABLE, window_metric_rows(closed), epoch_write_id(ts, "windows", checkpoint, epoch_id), ts_col="window_start")
         if len(written) > 2:  # a repeated micro-batch needs only the state before it
             ts.fs.delete(written.pop(0))

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casatel.session import configure
 from casatel.sources.store import TableStore
 
+# 0001-01-01 in microseconds.
+EARLIEST = -62_135_596_800_000_000
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -33,6 +36,12 @@ def epoch_write_id(store: TableStore, job: str, checkpoint: str, epoch_id: int)
     return f"{job}-epoch-{query_id(store, checkpoint)}-{int(epoch_id):010d}"
 
 
+def watermark(rows: DataFrame, column: str, delay: str) -> Column:
+    """The greatest time in a column less `delay`; where there is none, every time is above it."""
+    passed = rows.agg(F.unix_micros(F.max(column) - F.expr(f"interval {delay}"))).first()[0]
+    return F.timestamp_micros(F.lit(EARLIEST if passed is None else passed))
+
+
 def run_to_end(writer, name: str):
     """Start a query that processes all available input, then stops."""
     query = writer.trigger(availableNow=True).queryName(name).start()

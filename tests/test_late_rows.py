@@ -61,3 +61,17 @@ def test_alerts_count_all_rows_but_late_ones(spark, arrivals):
     root, kept = arrivals
     found = spark_rows(stream_sustained_alerts(spark, root, max_files_per_trigger=1))
     assert found == spark_rows(sustained_alerts(kept, 30.0, 5.0)) and len(found) == 1
+
+
+def test_an_alert_may_span_micro_batches_and_days(spark):
+    """One sensor's run over three files and midnight, after a file without rows, and the same run of a sensor that no row ends."""
+    folder, schema = tempfile.mkdtemp(prefix="casatel-span-"), TABLE_SCHEMAS["temperature_readings"]
+    minutes = range(690, 750, 5)  # from 23:30 to 00:25
+    hot = [(i, sensor, Decimal("31.5"), at(m), NOON) for sensor in "ab" for i, m in enumerate(minutes)]
+    rest = [(50, "a", Decimal("20"), at(751), NOON), (51, "c", Decimal("20"), at(1200), NOON)]
+    for rows in ([], hot[:3] + hot[12:16], hot[3:9] + hot[16:], hot[9:12] + rest):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(0.05)
+    found = stream_sustained_alerts(spark, folder, source_path=folder, max_files_per_trigger=1).collect()
+    assert [(r.sensor_id, r.readings, r.max_value) for r in found] == [("a", 12, 31.5)]
+    assert (found[0].run_end - found[0].run_start).total_seconds() == 55 * 60
