@@ -118,7 +118,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_term
     share = min(1.0, max_examples / max(count, 1))
     known = known.where(F.pmod(F.xxhash64("id", F.lit("example")), F.lit(1 << 20)) < int(share * (1 << 20)))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    examples = texts.join(known, "id")
+    # Only the ids drawn are sent around: the texts, which may be any number, are picked where they are.
+    examples = texts.join(F.broadcast(known), "id")
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -104,3 +104,23 @@ def test_toxic_texts_score_higher(spark):
     assert all(r.predicted == (r.doc_id < 300 and r.doc_id % 5 == 0) and 0 <= r.score <= 1 for r in found)
     assert toxicity.keep_clean(docs, toxicity.fit(docs, labels)).count() == 243
     assert toxicity.score(docs, toxicity.fit(docs, labels.limit(0))).where("predicted = 1").count() == 0
+
+
+def test_learning_toxicity_does_not_shuffle_the_texts(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "fine words" + " grolkish" * (i % 5 == 0), "x") for i in range(100)], SCHEMA)  # made-up insult
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(100)], "doc_id long, toxic int")
+    plans, mapped = [], type(docs).mapInArrow
+
+    def noted(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return mapped(rows, *args)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        index = toxicity.fit(docs, labels)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "grolkish" in index.terms
+    assert plans and all("BroadcastHashJoin" in p and "SortMergeJoin" not in p for p in plans)
