@@ -7,12 +7,13 @@ context without its first word; the back-off weight normalises this exactly. Sin
 words use add-one counts with one more word for all unknown ones. A text's tokens are its
 words, between ASCII white space and with A-Z in lower case, and then one end token.
 
-The model is a table with one partition per n-gram length. A token is looked up with its
-longest context; tokens not found there go on with the next shorter one."""
+The n-grams of a corpus take more room than its texts, so they are never stored. A model keeps the
+counts of single words and the discounts. Texts are scored in a few passes, each over the n-grams of some
+words: the n-grams that follow a word are counted where the tokens that follow it are looked up."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,54 +21,114 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casatel.llm.storage import discard, write_out
+from casatel.llm.storage import discard, stored
 from casatel.llm.words import mix, slices, word_hashes
-from casatel.session import new_work_dir
 
 DISCOUNTED = 5
+PASSES = 4
+BUCKET_TOKENS = 1 << 20
+FREQUENT_WORDS = 1 << 20
 _END, _BEGIN = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
+_WORD_COUNT, _AFTER_FREQUENT, _TRAINING, _SCORED = range(4)
+_BLOCK = 1 << 20
+_PACKED = "bucket int, kind int, records binary"
 
 
-def _with_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Token hashes with an end token after each text, and the number of the text of each token."""
+def _tokens(texts: pa.Array, order: int, chosen: Callable[[np.ndarray], np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens, below them those of the 1 to `order` - 1 tokens before each, and the number of each token's text.
+
+    The begin of a text fills up. `chosen` tells from the token before whether a token is wanted."""
     words, bounds = word_hashes(texts)
     tokens = np.insert(words, bounds[1:], _END)
-    return tokens, np.repeat(np.arange(len(texts)), np.diff(bounds) + 1)
+    starts = bounds[:-1] + np.arange(len(texts))
+    before = np.append(_BEGIN, tokens[:-1])
+    before[starts] = _BEGIN
+    at = np.flatnonzero(chosen(before)) if chosen else np.arange(len(tokens))
+    owner = np.repeat(np.arange(len(texts)), np.diff(bounds) + 1)[at]
+    place = at - starts[owner]
+    found = np.empty((order, len(at)), dtype=np.uint64)
+    found[0] = tokens[at]
+    for back in range(1, order):
+        found[back] = np.where(place >= back, tokens[np.maximum(at - back, 0)], _BEGIN)
+    return found, owner
+
+
+def _contexts(words: np.ndarray) -> list[np.ndarray]:
+    """For each length from 0, the hash of that many tokens before each token."""
+    found = [np.zeros(words.shape[1], dtype=np.uint64)]
+    for back in range(1, len(words)):
+        found.append(mix(found[-1] * np.uint64(3) + words[back] + np.uint64(back)))
+    return found
+
+
+def _grams(words: np.ndarray, context: np.ndarray) -> np.ndarray:
+    return mix(context * np.uint64(3) + words[0])
 
 
-def _contexts(tokens: np.ndarray, owner: np.ndarray, order: int) -> list[np.ndarray]:
-    """For each length from 0 to order - 1, the hash of that many tokens before each token; the begin of a text fills up."""
-    found, before = [np.zeros(len(tokens), dtype=np.uint64)], tokens
-    for distance in range(1, order):
-        shifted = np.full(len(tokens), _BEGIN)
-        shifted[distance:] = np.where(owner[distance:] == owner[: len(owner) - distance], before[: len(tokens) - distance], _BEGIN)
-        found.append(mix(found[-1] * np.uint64(3) + shifted + np.uint64(distance)))
+def _summed(rows: np.ndarray) -> np.ndarray:
+    """Each n-gram once, by hash; the first row has how often it occurs."""
+    keys = _grams(rows[1:], _contexts(rows[1:])[-1])
+    order = np.argsort(keys)
+    first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    found = rows[:, order[first]]
+    found[0] = np.add.reduceat(rows[0][order], first)
     return found
 
 
-def token_rows(docs: DataFrame, order: int, text_col: str, id_col: str | None = None) -> DataFrame:
-    """How often each (contexts, word) occurs: per row with its `id`, or else summed over a task's slice of texts."""
+def _packed(bucket: np.ndarray, rows: np.ndarray, kind: int = 0) -> Iterator[pa.RecordBatch]:
+    """The columns of `rows` as one binary value per bucket and block; single rows would cost Spark far more than the work on them."""
+    order = np.argsort(bucket, kind="stable")
+    bucket, records = bucket[order].astype(np.int32), np.ascontiguousarray(rows[:, order].T)
+    for at in range(0, len(bucket), _BLOCK):
+        block = bucket[at : at + _BLOCK]
+        first = np.flatnonzero(np.diff(block, prepend=-1))
+        ends = (np.append(first, len(block)) * records.shape[1] * 8).astype(np.int32)
+        values = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(records[at : at + _BLOCK])])
+        yield pa.RecordBatch.from_arrays([pa.array(block[first]), pa.array(np.full(len(first), kind, dtype=np.int32)), values], ["bucket", "kind", "records"])
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray, values: np.ndarray, default: float) -> tuple[np.ndarray, np.ndarray]:
+    """The values of the wanted keys, and which of these are among the sorted `keys`."""
+    if not len(keys):
+        return np.full(len(wanted), default), np.zeros(len(wanted), dtype=bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    known = keys[at] == wanted
+    return np.where(known, values[at], default), known
+
+
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for a, b in slices(batch.column("text")):
+            yield batch.slice(a, b - a)
+
+
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """The words of texts, by hash, and how often each occurs."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text")
-            for a, b in slices(texts):
-                tokens, owner = _with_ends(texts.slice(a, b - a))
-                contexts = _contexts(tokens, owner, order)
-                group = owner if id_col else np.zeros_like(owner)
-                sort = np.lexsort((tokens, contexts[-1], group))
-                columns = [c[sort] for c in (group, tokens, *contexts[1:])]
-                new = np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0))
-                first = np.flatnonzero(new)
-                arrays = [pa.array(c[first].view(np.int64)) for c in columns[1:]] + [pa.array(np.diff(np.append(first, len(sort))), pa.int64())]
-                names = ["word", *(f"context{k}" for k in range(1, order)), "times"]
-                if id_col:
-                    arrays, names = [batch.column("id").take(pa.array(columns[0][first] + a)), *arrays], ["id", *names]
-                yield from pa.Table.from_arrays(arrays, names).to_batches(100_000)
-
-    kind = f"id {docs.schema[id_col].dataType.simpleString()}, " if id_col else ""
-    rows = docs.select(F.col(text_col).alias("text"), *([F.col(id_col).alias("id")] if id_col else []))
-    return rows.mapInArrow(counted, kind + "word long, " + "".join(f"context{k} long, " for k in range(1, order)) + "times long")
+        for batch in _sliced(batches):
+            words, times = np.unique(_tokens(batch.column("text"), 1)[0][0], return_counts=True)
+            yield from pa.table({"word": words.view(np.int64), "times": times}).to_batches(100_000)
+
+    return docs.mapInArrow(counted, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
+
+
+def _how_often(docs: DataFrame, n: int, buckets: int) -> DataFrame:
+    """How many n-grams of `n` tokens occur once, twice and so on, per bucket of them."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _sliced(batches):
+            words, _ = _tokens(batch.column("text"), n)
+            grams = _grams(words, _contexts(words)[-1])
+            yield from _packed((grams % np.uint64(buckets)).astype(np.min_scalar_type(buckets)), grams[None])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams = np.sort(np.concatenate([np.zeros(0, dtype=np.uint64), *(rows[0] for _, rows in _records(batches, 1))]))
+        first = np.flatnonzero(np.diff(grams, prepend=~grams[:1]))
+        times, number = np.unique(np.diff(first, append=len(grams)), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(times), pa.array(number)], ["times", "number"])
+
+    return docs.mapInArrow(hashed, _PACKED).repartitionById(buckets, "bucket").mapInArrow(counted, "times long, number long")
 
 
 def discounts(seen: dict[int, int]) -> list[float]:
@@ -83,79 +144,228 @@ def discounts(seen: dict[int, int]) -> list[float]:
     return found
 
 
+@dataclass
+class _Buckets:
+    """Where the n-grams that follow a word are counted: by the word, and for very frequent ones also by the token before it."""
+
+    count: int
+    passes: int
+    frequent: np.ndarray
+    spread: np.ndarray
+
+    def deal(self, rows: np.ndarray, kind: int, turn: int) -> Iterator[pa.RecordBatch]:
+        """The columns of `rows` that belong to this pass, packed by bucket."""
+        spread = _find(self.frequent, rows[2], self.spread, 1)[0].astype(np.uint64)
+        if kind in (_WORD_COUNT, _AFTER_FREQUENT):  # needed in all buckets of the word
+            copies = spread.astype(np.int64)
+            rows = np.repeat(rows, copies, axis=1)
+            share = (np.arange(rows.shape[1]) - np.repeat(np.cumsum(copies) - copies, copies)).astype(np.uint64)
+        else:
+            share = mix(rows[3 if len(rows) > 3 else 1]) % spread
+        bucket = (rows[2] % np.uint64(self.count) + share) % np.uint64(self.count)
+        own = np.flatnonzero(bucket % np.uint64(self.passes) == turn)
+        yield from _packed((bucket[own] // np.uint64(self.passes)).astype(np.min_scalar_type(self.count)), rows[:, own], kind)
+
+    def chosen(self, turn: int) -> Callable[[np.ndarray], np.ndarray]:
+        """Tells after which words tokens may belong to this pass."""
+        return lambda before: (before % np.uint64(self.count) % np.uint64(self.passes) == turn) | _find(self.frequent, before, self.spread, 1)[1]
+
+
+def _records(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The columns that were packed, kind by kind, in blocks of bounded size."""
+    kind, waiting, size = -1, [], 0
+    for batch in batches:
+        for new, value in zip(batch.column("kind").to_pylist(), batch.column("records")):
+            if waiting and (new != kind or size >= _BLOCK):
+                yield kind, np.concatenate(waiting).T.copy()
+                waiting, size = [], 0
+            kind = new
+            waiting.append(np.frombuffer(value.as_buffer(), dtype=np.uint64).reshape(-1, width))
+            size += len(waiting[-1])
+    if waiting:
+        yield kind, np.concatenate(waiting).T.copy()
+
+
 @dataclass
 class Model:
-    """The tables of a trained model: n-grams (`order`, `context`, `word`, `times`, `p`) and contexts (`order`, `context`, `weight`)."""
+    """A trained model: its texts, which must stay as they are while it is used, the counts of their words and the discounts by n-gram length."""
 
+    docs: DataFrame
     order: int
-    grams: str
-    weights: str
+    counts: DataFrame
     tokens: int
     words: int
+    factors: dict[int, list[float]]
 
 
 def train(docs: DataFrame, order: int = 2, text_col: str = "text") -> Model:
     """Counts all texts of `docs`. A null or empty text counts as its end token; repeated rows count again."""
-    path = new_work_dir(docs.sparkSession, "katz")
-    model = Model(order, f"{path}/grams", f"{path}/weights", 0, 0)
-    keys = [f"context{k}" for k in range(1, order)]
-    counts = write_out(token_rows(docs, order, text_col).groupBy("word", *keys).agg(F.sum("times").alias("times")), f"{path}/counts")
-    single = write_out(counts.groupBy("word").agg(F.sum("times").alias("times")), f"{path}/words")
-    totals = single.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    model.tokens, model.words = totals[0], totals[1]
-    p = (F.col("times") + 1) / F.lit(float(model.tokens + model.words + 1))
-    lower = write_out(single.select(F.lit(0).cast("long").alias("context"), "word", "times", p.alias("p")), f"{model.grams}/order=1")
-
+    docs = docs.select(F.col(text_col).alias("text"))
+    counts = stored(_word_counts(docs), "katz-words")
+    totals = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
+    factors = {}
     for n in range(2, order + 1):
-        context, shorter = F.col(f"context{n - 1}"), F.col(f"context{n - 2}") if n > 2 else F.lit(0).cast("long")
-        grams = counts.select(context.alias("context"), shorter.alias("shorter"), "word", "times")
-        if n < order:  # the longest ones are counted already
-            grams = grams.groupBy("context", "shorter", "word").agg(F.sum("times").alias("times"))
-        seen = {r["times"]: r["count"] for r in grams.where(F.col("times") <= DISCOUNTED + 1).groupBy("times").count().collect()}
-        factor = F.lit(1.0)
-        for r, d in enumerate(discounts(seen), 1):
-            factor = F.when(F.col("times") == r, F.lit(d)).otherwise(factor)
-        totals = grams.groupBy("context").agg(F.sum("times").alias("total"), F.min("times").alias("least"))
-        # Every context must free something, or no unseen word could follow it.
-        left = F.when(F.col("least") > DISCOUNTED, F.col("times") - 0.5).otherwise(factor * F.col("times"))
-        seen_grams = grams.join(totals, "context").select("context", "shorter", "word", (left / F.col("total")).alias("p"))
-        higher = write_out(seen_grams, f"{model.grams}/order={n}")
-        # An n-gram that was seen was also seen without its first word, so its lower probability needs no backing off.
-        known = lower.select(F.col("context").alias("shorter"), "word", F.col("p").alias("lower"))
-        held = higher.join(known, ["shorter", "word"]).groupBy("context").agg(F.sum("p").alias("held"), F.sum("lower").alias("lower"))
-        weight = (1 - F.col("held")) / F.greatest(1 - F.col("lower"), F.lit(1e-12))
-        write_out(held.select("context", weight.alias("weight")), f"{model.weights}/order={n}")
-        lower = higher
-    discard(counts, single)
-    return model
+        seen = stored(_how_often(docs, n, max(1, totals[0] // BUCKET_TOKENS)).where(F.col("times") <= DISCOUNTED + 1), "katz-seen")
+        factors[n] = discounts({r[0]: r[1] for r in seen.groupBy("times").agg(F.sum("number")).collect()})
+        discard(seen)
+    return Model(docs, order, counts, totals[0], totals[1], factors)
+
+
+def _sorted_counts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    found = counts.select("word", "times").toArrow()
+    words = found.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    return words[order], found.column("times").to_numpy()[order]
+
+
+def _frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """All words that occur at least so often that there are no more than `most` of them."""
+    least, left = None, most
+    for r in counts.groupBy("times").count().orderBy(F.desc("times")).collect():
+        left -= r["count"]
+        if left < 0:
+            break
+        least = r["times"]
+    return _sorted_counts(counts.where(F.col("times") >= F.lit(least)))
+
+
+def _looked_up(model: Model, frequent: tuple[np.ndarray, np.ndarray], answers: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The function that counts the n-grams of a bucket and gives each text's part of the scores in it, dealt into `answers` buckets of texts."""
+    width, order, factors = max(model.order, 2), model.order, {n: np.array([0, *d, 1.0]) for n, d in model.factors.items()}
+    all_words = float(model.tokens + model.words + 1)
+
+    def levels(grams: np.ndarray, after_frequent: np.ndarray, single: Callable[[np.ndarray], np.ndarray]) -> dict[int, tuple]:
+        rows = {width: _summed(grams)}
+        for n in range(width - 1, 1, -1):
+            rows[n] = _summed(rows[n + 1][: n + 1])
+        split = np.isin(rows[2][2], after_frequent[2])
+        rows[2] = _summed(np.concatenate([rows[2][:, ~split], after_frequent[:3]], axis=1))
+        found = {}
+        for n in range(2, order + 1):
+            times, words = rows[n][0].astype(np.int64), rows[n][1:]
+            contexts = _contexts(words)
+            known, at = np.unique(contexts[-1], return_inverse=True)
+            least = np.full(len(known), np.iinfo(np.int64).max)
+            np.minimum.at(least, at, times)
+            # Every context must free something, or no unseen word could follow it.
+            left = np.where(least[at] > DISCOUNTED, times - 0.5, times * factors[n][np.minimum(times, DISCOUNTED + 1)])
+            p = left / np.bincount(at, times)[at] if len(at) else left
+            # An n-gram that was seen was also seen without its first word, so its lower probability needs no backing off.
+            lower = (single(words[0]) + 1) / all_words if n == 2 else _find(found[n - 1][0], _grams(words, contexts[-2]), found[n - 1][1], 0.0)[0]
+            weight = (1 - np.bincount(at, p, len(known))) / np.maximum(1 - np.bincount(at, lower, len(known)), 1e-12)
+            found[n] = _grams(words, contexts[-1]), p, known, weight
+        return found
+
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = {kind: [np.zeros((width + 1, 0), dtype=np.uint64)] for kind in (_WORD_COUNT, _AFTER_FREQUENT, _TRAINING)}
+        tables = None
+        for kind, rows in _records(batches, width + 1):
+            if kind != _SCORED:
+                parts[kind].append(rows)
+                if kind != _WORD_COUNT and len(parts[kind]) > 4:
+                    parts[kind] = [_summed(np.concatenate(parts[kind], axis=1))]
+                continue
+            if tables is None:
+                rare = np.concatenate(parts[_WORD_COUNT], axis=1)
+                rare_words, first = np.unique(rare[1], return_index=True)
+                rare_times = rare[0][first].astype(np.int64)
+
+                def single(words: np.ndarray) -> np.ndarray:
+                    times, known = _find(*frequent[:1], words, frequent[1], 0)
+                    times[~known] = _find(rare_words, words[~known], rare_times, 0)[0]
+                    return times
+
+                tables = levels(np.concatenate(parts[_TRAINING], axis=1), np.concatenate(parts[_AFTER_FREQUENT], axis=1), single)
+                parts.clear()
+            words, times = rows[1:], single(rows[1])
+            base = np.log10((times + 1) / all_words)
+            contexts, score, open_ = _contexts(words), np.zeros(len(times)), np.arange(len(times))
+            for n in range(order, 1, -1):
+                keys, p, known, weight = tables[n]
+                context = contexts[n - 1][open_]
+                found, seen = _find(keys, _grams(words[:, open_], context), p, 1.0)
+                score[open_] += np.log10(found)
+                open_, context = open_[~seen], context[~seen]
+                score[open_] += np.log10(np.maximum(_find(known, context, weight, 1.0)[0], 1e-300))
+            score[open_] += base[open_]
+            first = np.flatnonzero(np.diff(rows[0], prepend=~rows[0][:1]))  # a text's tokens mostly stand together
+            sums = [np.diff(first, append=len(score)), np.add.reduceat((times > 0).astype(np.int64), first), np.add.reduceat(base, first), np.add.reduceat(score, first)]
+            ids = rows[0][first]
+            yield from _packed((ids % np.uint64(answers)).astype(np.min_scalar_type(answers)), np.stack([ids, *(x.view(np.uint64) for x in sums)]))
+
+    return looked_up
+
+
+def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of the parts of each text's scores."""
+    whole = np.zeros((5, 0), dtype=np.uint64)
+    for _, rows in _records(batches, 5):
+        rows = np.concatenate([whole, rows], axis=1)
+        order = np.argsort(rows[0])
+        rows = rows[:, order]
+        first = np.flatnonzero(np.diff(rows[0], prepend=~rows[0][:1]))
+        kinds = (np.int64, np.int64, np.float64, np.float64)
+        whole = np.stack([rows[0][first], *(np.add.reduceat(x.view(t), first).view(np.uint64) for x, t in zip(rows[1:], kinds))])
+    columns = [x.view(t) for x, t in zip(whole, (np.int64, np.int64, np.int64, np.float64, np.float64))]
+    yield from pa.table(columns, ["key", "n_tokens", "n_known", "base_score", "score"]).to_batches(100_000)
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`id_col`, `n_tokens`, `n_known` (tokens seen in training), `base_score` (add-one single words) and `score`, both log10.
 
     Rows that repeat an id are scored as one text after the other; null and empty texts have an end token only."""
-    spark = docs.sparkSession
-    tokens = token_rows(docs, model.order, text_col, id_col)
-    words = spark.read.parquet(f"{model.grams}/order=1").select("word", F.col("times").alias("seen"))
-    known = tokens.groupBy("id", "word").agg(F.sum("times").alias("times")).join(words, "word", "left").withColumn("seen", F.coalesce("seen", F.lit(0)))
-    p = (F.col("seen") + 1) / F.lit(float(model.tokens + model.words + 1))
-    base = known.groupBy("id").agg(
-        F.sum("times").alias("n_tokens"), F.sum(F.when(F.col("seen") > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("times") * F.log10(p)).alias("base_score"),
-    )
-    parts, left = [], tokens
-    for n in range(model.order, 1, -1):
-        grams = spark.read.parquet(f"{model.grams}/order={n}").select(F.col("context").alias(f"context{n - 1}"), "word", "p")
-        weights = spark.read.parquet(f"{model.weights}/order={n}").select(F.col("context").alias(f"context{n - 1}"), "weight")
-        looked_up = left.join(grams, [f"context{n - 1}", "word"], "left")
-        parts.append(looked_up.where("p is not null").groupBy("id").agg(F.sum(F.col("times") * F.log10("p")).alias("part")))
-        left = looked_up.where("p is null").drop("p")
-        weighed = left.groupBy("id", f"context{n - 1}").agg(F.sum("times").alias("times")).join(weights, f"context{n - 1}")
-        parts.append(weighed.groupBy("id").agg(F.sum(F.col("times") * F.log10(F.greatest("weight", F.lit(1e-300)))).alias("part")))
-    single = left.groupBy("id", "word").agg(F.sum("times").alias("times")).join(words, "word", "left").withColumn("seen", F.coalesce("seen", F.lit(0)))
-    parts.append(single.groupBy("id").agg(F.sum(F.col("times") * F.log10(p)).alias("part")))
+    width, rows = max(model.order, 2), docs.select(F.xxhash64(id_col).alias("key"), F.col(text_col).alias("text"))
+    frequent = _frequent_words(model.counts, FREQUENT_WORDS)
+    # The begin of a text stands before as many tokens as there are ends.
+    hot, times = _sorted_counts(model.counts.where(F.col("times") > BUCKET_TOKENS).withColumn("word", F.when(F.col("word") == int(_END.view(np.int64)), int(_BEGIN.view(np.int64))).otherwise(F.col("word"))))
+    count = max(1, -(-model.tokens // BUCKET_TOKENS))
+    buckets = _Buckets(count, min(PASSES, count), hot, -(-times // BUCKET_TOKENS))
+
+    def rare_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _sliced(batches):
+            words, _ = _tokens(batch.column("text"), 2)
+            distinct = np.unique(words[0])
+            others = distinct[~_find(frequent[0], distinct, frequent[1], 0)[1]]
+            words = words[:, _find(others, words[0], others, 0)[1]]
+            yield from pa.table({"word": words[0].view(np.int64), "before": words[1].view(np.int64)}).to_batches(100_000)
+
+    rare = None
+    if model.words > len(frequent[0]):
+        pairs = model.docs.unionByName(rows.select("text")).mapInArrow(rare_pairs, "word long, before long").distinct()
+        rare = stored(pairs.join(model.counts, "word", "left").select(F.coalesce("times", F.lit(0)).alias("times"), "word", "before"), "katz-rare")
+
+    def dealt(turn: int) -> DataFrame:
+        def training(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _sliced(batches):
+                words, _ = _tokens(batch.column("text"), width, buckets.chosen(turn))
+                grams = np.concatenate([np.ones((1, words.shape[1]), dtype=np.uint64), words])
+                yield from buckets.deal(grams, _TRAINING, turn)
+                pairs = _summed(grams[:3, np.isin(words[1], buckets.frequent)])
+                yield from buckets.deal(np.pad(pairs, ((0, width - 2), (0, 0))), _AFTER_FREQUENT, turn)
+
+        def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _sliced(batches):
+                words, owner = _tokens(batch.column("text"), width, buckets.chosen(turn))
+                keys = batch.column("key").to_numpy().view(np.uint64)
+                yield from buckets.deal(np.concatenate([keys[owner][None], words]), _SCORED, turn)
+
+        def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                columns = [batch.column(c).to_numpy().view(np.uint64) for c in ("times", "word", "before")]
+                yield from buckets.deal(np.stack(columns + columns[:1] * (width - 2)), _WORD_COUNT, turn)
+
+        found = model.docs.mapInArrow(training, _PACKED).unionByName(rows.mapInArrow(scored, _PACKED))
+        return found.unionByName(rare.mapInArrow(word_counts, _PACKED)) if rare else found
+
+    parts, tasks = [], -(-count // buckets.passes)
+    for turn in range(buckets.passes):
+        own = dealt(turn).repartitionById(tasks, "bucket").sortWithinPartitions("kind")
+        found = own.mapInArrow(_looked_up(model, frequent, tasks), _PACKED).repartitionById(tasks, "bucket")
+        parts.append(stored(found.mapInArrow(_added_up, "key long, n_tokens long, n_known long, base_score double, score double"), "katz-scores"))
+    if rare:
+        discard(rare)
     whole = parts[0]
     for part in parts[1:]:
         whole = whole.unionByName(part)
-    whole = whole.groupBy(F.col("id").alias("of")).agg(F.sum("part").alias("score"))
-    return base.join(whole, F.col("id").eqNullSafe(F.col("of"))).select(F.col("id").alias(id_col), "n_tokens", "n_known", "base_score", "score")
+    whole = whole.groupBy("key").agg(*(F.sum(c).alias(c) for c in whole.columns[1:]))
+    return docs.select(id_col).distinct().withColumn("key", F.xxhash64(id_col)).join(whole, "key").drop("key")

@@ -3,10 +3,13 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 from zlib import crc32
 
 from casatel.llm import katz, toxicity
 from casatel.llm.queries import language_model_scores
+from casatel.session import shared_dir
 
 TEXTS = [(1, "the cat sat on the mat"), (2, "The cat ran"), (3, None), (4, ""), (5, "a dog sat on the mat mat"), (6, "the cat sat")]
 SCHEMA = "doc_id long, text string, score string"
@@ -69,6 +72,35 @@ def test_longer_contexts_give_a_probability(spark):
     assert len(rows) == len(TEXTS) and all(-100 < r.score < 0 for r in rows)
 
 
+def made_up_texts(spark, n_texts, n_words):
+    rng = random.Random(11)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.6)) % 3000}" for _ in range(n_words)) for _ in range(n_texts)]
+    return texts, spark.createDataFrame([(i, t, "extra") for i, t in enumerate(texts)], SCHEMA).repartition(3)
+
+
+def test_a_model_takes_less_room_than_its_texts(spark):
+    texts, docs = made_up_texts(spark, 40, 1000)
+    folder = Path(urlparse(shared_dir(spark)).path)
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+    before = size()
+    assert katz.score(docs, katz.train(docs, order=3)).count() == len(texts)
+    assert size() - before < sum(map(len, texts))
+
+
+def test_scores_do_not_depend_on_how_words_are_dealt(spark, monkeypatch):
+    texts, docs = made_up_texts(spark, 60, 100)
+    train = docs.where("doc_id % 3 > 0")
+    found = []
+    for bucket, frequent in ((1 << 20, 1 << 20), (300, 20)):  # the second splits frequent words and joins the counts of rare ones
+        monkeypatch.setattr(katz, "BUCKET_TOKENS", bucket)
+        monkeypatch.setattr(katz, "FREQUENT_WORDS", frequent)
+        for order in (2, 3):
+            found.append({r.doc_id: (r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in katz.score(docs, katz.train(train, order)).collect()})
+    assert found[:2] == found[2:]
+    expected = plain_katz([t for i, t in enumerate(texts) if i % 3], texts)
+    assert all(abs(found[0][i][3] - e) < 1e-5 for i, e in enumerate(expected))
+
+
 def test_scores_of_a_corpus_look_two_words_back(spark, tmp_path):
     held_out = [i for i in range(100) if crc32(str(i).encode()) % 7 == 2][:2]
     train = [i for i in range(100) if crc32(str(i).encode()) % 7 != 2][:40]
