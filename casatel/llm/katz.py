@@ -9,16 +9,19 @@ words, between ASCII white space and with A-Z in lower case, and then one end to
 
 The n-grams of a corpus take more room than its texts, so they are never stored. A model keeps the
 counts of single words and the discounts. Texts are scored in a few passes, each over the n-grams of some
-words: the n-grams that follow a word are counted where the tokens that follow it are looked up."""
+words: the n-grams that follow a word are counted where the tokens that follow it are looked up. Texts that were
+learnt from and are scored too are sent there once, for both."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casatel.llm.storage import discard, stored
@@ -29,8 +32,10 @@ PASSES = 4
 BUCKET_TOKENS = 1 << 20
 FREQUENT_WORDS = 1 << 20
 _END, _BEGIN = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
-_WORD_COUNT, _AFTER_FREQUENT, _TRAINING, _SCORED = range(4)
-_BLOCK = 1 << 20
+_WORD_COUNT, _AFTER_FREQUENT, _LEARNT, _LEARNT_AND_SCORED, _SCORED = range(5)
+_BLOCK = 1 << 18
+_HELD_BYTES = 1 << 26
+_SLICE_BYTES = 1 << 20
 _PACKED = "bucket int, kind int, records binary"
 
 
@@ -75,6 +80,13 @@ def _summed(rows: np.ndarray) -> np.ndarray:
     return found
 
 
+def _add(parts: list[np.ndarray], rows: np.ndarray) -> None:
+    """Appends n-grams to those that wait to be counted; when these are many, equal ones become one."""
+    parts.append(rows)
+    if len(parts) > 8:
+        parts[:] = [_summed(np.concatenate(parts, axis=1))]
+
+
 def _packed(bucket: np.ndarray, rows: np.ndarray, kind: int = 0) -> Iterator[pa.RecordBatch]:
     """The columns of `rows` as one binary value per bucket and block; single rows would cost Spark far more than the work on them."""
     order = np.argsort(bucket, kind="stable")
@@ -91,14 +103,20 @@ def _find(keys: np.ndarray, wanted: np.ndarray, values: np.ndarray, default: flo
     """The values of the wanted keys, and which of these are among the sorted `keys`."""
     if not len(keys):
         return np.full(len(wanted), default), np.zeros(len(wanted), dtype=bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    if len(keys) > 1 << 12:  # in ascending order, searches of a large table stay in the processor's cache
+        order = np.argsort(wanted)
+        at = np.empty(len(wanted), dtype=np.int64)
+        at[order] = np.searchsorted(keys, wanted[order])
+    else:
+        at = np.searchsorted(keys, wanted)
+    at = np.minimum(at, len(keys) - 1)
     known = keys[at] == wanted
     return np.where(known, values[at], default), known
 
 
-def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sliced(batches: Iterator[pa.RecordBatch], most: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for a, b in slices(batch.column("text")):
+        for a, b in slices(batch.column("text"), most):
             yield batch.slice(a, b - a)
 
 
@@ -106,7 +124,7 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     """The words of texts, by hash, and how often each occurs."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _sliced(batches):
+        for batch in _sliced(batches, 4 * _SLICE_BYTES):  # the more text at once, the fewer rows
             words, times = np.unique(_tokens(batch.column("text"), 1)[0][0], return_counts=True)
             yield from pa.table({"word": words.view(np.int64), "times": times}).to_batches(100_000)
 
@@ -188,9 +206,13 @@ def _records(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[in
 
 @dataclass
 class Model:
-    """A trained model: its texts, which must stay as they are while it is used, the counts of their words and the discounts by n-gram length."""
+    """A trained model: its texts, which must stay as they are while it is used, the counts of their words and the discounts by n-gram length.
+
+    The texts are column `text_col` of the rows of `docs` for which `learnt` holds."""
 
     docs: DataFrame
+    text_col: str
+    learnt: Column
     order: int
     counts: DataFrame
     tokens: int
@@ -198,17 +220,20 @@ class Model:
     factors: dict[int, list[float]]
 
 
-def train(docs: DataFrame, order: int = 2, text_col: str = "text") -> Model:
-    """Counts all texts of `docs`. A null or empty text counts as its end token; repeated rows count again."""
-    docs = docs.select(F.col(text_col).alias("text"))
-    counts = stored(_word_counts(docs), "katz-words")
+def train(docs: DataFrame, order: int = 2, text_col: str = "text", where: Column | None = None) -> Model:
+    """Counts all texts of `docs`, or those of the rows for which `where` holds. A null or empty text counts as its end token; repeated rows count again.
+
+    To score texts that are partly learnt from, give all of them and `where`: `score` then reads them once for both."""
+    learnt = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+    texts = docs.where(learnt).select(F.col(text_col).alias("text"))
+    counts = stored(_word_counts(texts), "katz-words")
     totals = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     factors = {}
     for n in range(2, order + 1):
-        seen = stored(_how_often(docs, n, max(1, totals[0] // BUCKET_TOKENS)).where(F.col("times") <= DISCOUNTED + 1), "katz-seen")
+        seen = stored(_how_often(texts, n, max(1, totals[0] // BUCKET_TOKENS)).where(F.col("times") <= DISCOUNTED + 1), "katz-seen")
         factors[n] = discounts({r[0]: r[1] for r in seen.groupBy("times").agg(F.sum("number")).collect()})
         discard(seen)
-    return Model(docs, order, counts, totals[0], totals[1], factors)
+    return Model(docs, text_col, learnt, order, counts, totals[0], totals[1], factors)
 
 
 def _sorted_counts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -256,42 +281,55 @@ def _looked_up(model: Model, frequent: tuple[np.ndarray, np.ndarray], answers: i
             found[n] = _grams(words, contexts[-1]), p, known, weight
         return found
 
+    def sums(rows: np.ndarray, tables: dict[int, tuple], single: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+        words, times = rows[1:], single(rows[1])
+        base = np.log10((times + 1) / all_words)
+        contexts, score, open_ = _contexts(words), np.zeros(len(times)), np.arange(len(times))
+        for n in range(order, 1, -1):
+            keys, p, known, weight = tables[n]
+            context = contexts[n - 1][open_]
+            found, seen = _find(keys, _grams(words[:, open_], context), p, 1.0)
+            score[open_] += np.log10(found)
+            open_, context = open_[~seen], context[~seen]
+            score[open_] += np.log10(np.maximum(_find(known, context, weight, 1.0)[0], 1e-300))
+        score[open_] += base[open_]
+        first = np.flatnonzero(np.diff(rows[0], prepend=~rows[0][:1]))  # a text's tokens mostly stand together
+        parts = [np.diff(first, append=len(score)), np.add.reduceat((times > 0).astype(np.int64), first), np.add.reduceat(base, first), np.add.reduceat(score, first)]
+        ids = rows[0][first]
+        yield from _packed((ids % np.uint64(answers)).astype(np.min_scalar_type(answers)), np.stack([ids, *(x.view(np.uint64) for x in parts)]))
+
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = {kind: [np.zeros((width + 1, 0), dtype=np.uint64)] for kind in (_WORD_COUNT, _AFTER_FREQUENT, _TRAINING)}
-        tables = None
-        for kind, rows in _records(batches, width + 1):
-            if kind != _SCORED:
-                parts[kind].append(rows)
-                if kind != _WORD_COUNT and len(parts[kind]) > 4:
-                    parts[kind] = [_summed(np.concatenate(parts[kind], axis=1))]
-                continue
-            if tables is None:
-                rare = np.concatenate(parts[_WORD_COUNT], axis=1)
-                rare_words, first = np.unique(rare[1], return_index=True)
-                rare_times = rare[0][first].astype(np.int64)
-
-                def single(words: np.ndarray) -> np.ndarray:
-                    times, known = _find(*frequent[:1], words, frequent[1], 0)
-                    times[~known] = _find(rare_words, words[~known], rare_times, 0)[0]
-                    return times
-
-                tables = levels(np.concatenate(parts[_TRAINING], axis=1), np.concatenate(parts[_AFTER_FREQUENT], axis=1), single)
-                parts.clear()
-            words, times = rows[1:], single(rows[1])
-            base = np.log10((times + 1) / all_words)
-            contexts, score, open_ = _contexts(words), np.zeros(len(times)), np.arange(len(times))
-            for n in range(order, 1, -1):
-                keys, p, known, weight = tables[n]
-                context = contexts[n - 1][open_]
-                found, seen = _find(keys, _grams(words[:, open_], context), p, 1.0)
-                score[open_] += np.log10(found)
-                open_, context = open_[~seen], context[~seen]
-                score[open_] += np.log10(np.maximum(_find(known, context, weight, 1.0)[0], 1e-300))
-            score[open_] += base[open_]
-            first = np.flatnonzero(np.diff(rows[0], prepend=~rows[0][:1]))  # a text's tokens mostly stand together
-            sums = [np.diff(first, append=len(score)), np.add.reduceat((times > 0).astype(np.int64), first), np.add.reduceat(base, first), np.add.reduceat(score, first)]
-            ids = rows[0][first]
-            yield from _packed((ids % np.uint64(answers)).astype(np.min_scalar_type(answers)), np.stack([ids, *(x.view(np.uint64) for x in sums)]))
+        parts = {kind: [np.zeros((width + 1, 0), dtype=np.uint64)] for kind in (_WORD_COUNT, _AFTER_FREQUENT, _LEARNT)}
+        blocks, scored = _records(batches, width + 1), []
+        with SpooledTemporaryFile(_HELD_BYTES) as held:  # tokens to be looked up once all n-grams are counted
+            for kind, rows in blocks:
+                if kind == _SCORED:
+                    scored.append(rows)
+                    break
+                if kind == _LEARNT_AND_SCORED:
+                    held.write(rows.T.tobytes())
+                if kind >= _LEARNT:
+                    kind, rows[0] = _LEARNT, 1
+                if kind == _WORD_COUNT:
+                    parts[kind].append(rows)
+                else:
+                    _add(parts[kind], rows)
+            rare = np.concatenate(parts[_WORD_COUNT], axis=1)
+            rare_words, first = np.unique(rare[1], return_index=True)
+            rare_times = rare[0][first].astype(np.int64)
+
+            def single(words: np.ndarray) -> np.ndarray:
+                times, known = _find(*frequent[:1], words, frequent[1], 0)
+                times[~known] = _find(rare_words, words[~known], rare_times, 0)[0]
+                return times
+
+            tables = levels(np.concatenate(parts[_LEARNT], axis=1), np.concatenate(parts[_AFTER_FREQUENT], axis=1), single)
+            parts.clear()
+            held.seek(0)
+            while block := held.read(_BLOCK * (width + 1) * 8):
+                yield from sums(np.frombuffer(block, dtype=np.uint64).reshape(-1, width + 1).T.copy(), tables, single)
+        for rows in chain(scored, (rows for _, rows in blocks)):
+            yield from sums(rows, tables, single)
 
     return looked_up
 
@@ -314,56 +352,72 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     """`id_col`, `n_tokens`, `n_known` (tokens seen in training), `base_score` (add-one single words) and `score`, both log10.
 
     Rows that repeat an id are scored as one text after the other; null and empty texts have an end token only."""
-    width, rows = max(model.order, 2), docs.select(F.xxhash64(id_col).alias("key"), F.col(text_col).alias("text"))
+    width, key, text = max(model.order, 2), F.xxhash64(id_col).alias("key"), F.col(text_col).alias("text")
+    if text_col == model.text_col and docs.sameSemantics(model.docs):
+        rows = docs.select(key, text, F.when(model.learnt, _LEARNT_AND_SCORED).otherwise(_SCORED).alias("kind"))
+    else:
+        learnt = model.docs.where(model.learnt).select(F.lit(0).cast("long").alias("key"), F.col(model.text_col).alias("text"), F.lit(_LEARNT).alias("kind"))
+        rows = learnt.unionByName(docs.select(key, text, F.lit(_SCORED).alias("kind")))
     frequent = _frequent_words(model.counts, FREQUENT_WORDS)
     # The begin of a text stands before as many tokens as there are ends.
     hot, times = _sorted_counts(model.counts.where(F.col("times") > BUCKET_TOKENS).withColumn("word", F.when(F.col("word") == int(_END.view(np.int64)), int(_BEGIN.view(np.int64))).otherwise(F.col("word"))))
     count = max(1, -(-model.tokens // BUCKET_TOKENS))
     buckets = _Buckets(count, min(PASSES, count), hot, -(-times // BUCKET_TOKENS))
+    tasks = -(-count // buckets.passes)
 
-    def rare_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _sliced(batches):
-            words, _ = _tokens(batch.column("text"), 2)
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _sliced(batches, 4 * _SLICE_BYTES):
+            words, owner = _tokens(batch.column("text"), 2)
             distinct = np.unique(words[0])
             others = distinct[~_find(frequent[0], distinct, frequent[1], 0)[1]]
-            words = words[:, _find(others, words[0], others, 0)[1]]
-            yield from pa.table({"word": words[0].view(np.int64), "before": words[1].view(np.int64)}).to_batches(100_000)
+            learnt = (batch.column("kind").to_numpy() != _SCORED)[owner]
+            found = np.concatenate([np.ones((1, words.shape[1]), dtype=np.uint64), words])
+            for kind, chosen in ((_WORD_COUNT, _find(others, words[0], others, 0)[1]), (_AFTER_FREQUENT, learnt & np.isin(words[1], hot))):
+                own = _summed(found[:, chosen])
+                yield from _packed((own[1] % np.uint64(tasks)).astype(np.min_scalar_type(tasks)), own, kind)
 
-    rare = None
-    if model.words > len(frequent[0]):
-        pairs = model.docs.unionByName(rows.select("text")).mapInArrow(rare_pairs, "word long, before long").distinct()
-        rare = stored(pairs.join(model.counts, "word", "left").select(F.coalesce("times", F.lit(0)).alias("times"), "word", "before"), "katz-rare")
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = {kind: [np.zeros((3, 0), dtype=np.uint64)] for kind in (_WORD_COUNT, _AFTER_FREQUENT)}
+        for kind, rows in _records(batches, 3):
+            _add(parts[kind], rows)
+        for kind, rows in parts.items():
+            columns = _summed(np.concatenate(rows, axis=1)).view(np.int64)
+            yield from pa.table([np.full(columns.shape[1], kind, dtype=np.int32), *columns], ["kind", "pairs", "word", "before"]).to_batches(100_000)
+
+    # What the buckets of a word need to know from elsewhere: how often rare words after it occur, and all pairs of a word that has several buckets.
+    needed = None
+    if model.words > len(frequent[0]) or len(hot):
+        found = rows.select("text", "kind").mapInArrow(pairs, _PACKED).repartitionById(tasks, "bucket").sortWithinPartitions("kind")
+        found = found.mapInArrow(counted, "kind int, pairs long, word long, before long").join(model.counts, "word", "left")
+        times = F.when(F.col("kind") == _WORD_COUNT, F.coalesce("times", F.lit(0))).otherwise(F.col("pairs"))
+        needed = stored(found.select("kind", times.alias("times"), "word", "before"), "katz-pairs")
 
     def dealt(turn: int) -> DataFrame:
-        def training(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _sliced(batches):
-                words, _ = _tokens(batch.column("text"), width, buckets.chosen(turn))
-                grams = np.concatenate([np.ones((1, words.shape[1]), dtype=np.uint64), words])
-                yield from buckets.deal(grams, _TRAINING, turn)
-                pairs = _summed(grams[:3, np.isin(words[1], buckets.frequent)])
-                yield from buckets.deal(np.pad(pairs, ((0, width - 2), (0, 0))), _AFTER_FREQUENT, turn)
-
-        def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in _sliced(batches):
                 words, owner = _tokens(batch.column("text"), width, buckets.chosen(turn))
-                keys = batch.column("key").to_numpy().view(np.uint64)
-                yield from buckets.deal(np.concatenate([keys[owner][None], words]), _SCORED, turn)
+                keys, kinds = batch.column("key").to_numpy().view(np.uint64), batch.column("kind").to_numpy()
+                found, kinds = np.concatenate([keys[owner][None], words]), kinds[owner]
+                for kind in np.unique(kinds):
+                    yield from buckets.deal(found[:, kinds == kind], kind, turn)
 
-        def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def from_elsewhere(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 columns = [batch.column(c).to_numpy().view(np.uint64) for c in ("times", "word", "before")]
-                yield from buckets.deal(np.stack(columns + columns[:1] * (width - 2)), _WORD_COUNT, turn)
+                found, kinds = np.stack(columns + columns[:1] * (width - 2)), batch.column("kind").to_numpy()
+                for kind in np.unique(kinds):
+                    yield from buckets.deal(found[:, kinds == kind], kind, turn)
 
-        found = model.docs.mapInArrow(training, _PACKED).unionByName(rows.mapInArrow(scored, _PACKED))
-        return found.unionByName(rare.mapInArrow(word_counts, _PACKED)) if rare else found
+        found = rows.mapInArrow(tokens, _PACKED)
+        return found.unionByName(needed.mapInArrow(from_elsewhere, _PACKED)) if needed else found
 
-    parts, tasks = [], -(-count // buckets.passes)
+    parts = []
     for turn in range(buckets.passes):
         own = dealt(turn).repartitionById(tasks, "bucket").sortWithinPartitions("kind")
         found = own.mapInArrow(_looked_up(model, frequent, tasks), _PACKED).repartitionById(tasks, "bucket")
         parts.append(stored(found.mapInArrow(_added_up, "key long, n_tokens long, n_known long, base_score double, score double"), "katz-scores"))
-    if rare:
-        discard(rare)
+    if needed:
+        discard(needed)
     whole = parts[0]
     for part in parts[1:]:
         whole = whole.unionByName(part)

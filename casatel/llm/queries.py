@@ -27,7 +27,7 @@ def read(spark: SparkSession, root: str, table: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under a model of six sevenths of them; the rest is held out to measure it."""
     docs = read(spark, root, "documents")
-    model = katz.train(docs.where(~held_out(7)), order=3)
+    model = katz.train(docs, order=3, where=~held_out(7))
     return katz.score(docs, model).select("doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 

@@ -10,12 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _BLOCK = 1 << 22
+_HASHED_AT_ONCE = 1 << 16
 _STEP = 0x9E3779B97F4A7C15
 _STEP_INVERSE = pow(_STEP, -1, 1 << 64)
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -58,7 +57,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the index of each text's first word (one more entry than texts)."""
     raw, bounds = text_bytes(texts)
-    inside = ~_SPACE[raw]
+    inside = (raw != 32) & (raw - np.uint8(9) > 4)  # bytes below 9 wrap around
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -71,10 +70,10 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     at = 0
     while at < len(starts):
         base = starts[at]
-        to = max(at + 1, int(np.searchsorted(ends, base + _BLOCK, side="right")))
+        to = max(at + 1, int(np.searchsorted(ends, base + _HASHED_AT_ONCE, side="right")))
         size = ends[to - 1] - base
         sums = np.zeros(size + 1, dtype=np.uint64)
-        np.cumsum(_BYTE[raw[base : base + size]] * _powers(_STEP, size), out=sums[1:])
+        np.cumsum(np.take(_BYTE, raw[base : base + size]) * _powers(_STEP, size), out=sums[1:])
         left, right = starts[at:to] - base, ends[at:to] - base
         hashes[at:to] = (sums[right] - sums[left]) * _powers(_STEP_INVERSE, size)[left]
         at = to

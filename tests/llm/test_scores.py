@@ -2,11 +2,15 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 from zlib import crc32
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from casatel.llm import katz, toxicity
 from casatel.llm.queries import language_model_scores
 from casatel.session import shared_dir
@@ -101,6 +105,47 @@ def test_scores_do_not_depend_on_how_words_are_dealt(spark, monkeypatch):
     assert all(abs(found[0][i][3] - e) < 1e-5 for i, e in enumerate(expected))
 
 
+def test_texts_that_were_learnt_from_are_scored_like_others(spark, monkeypatch):
+    _, docs = made_up_texts(spark, 60, 100)
+    monkeypatch.setattr(katz, "BUCKET_TOKENS", 300)
+    monkeypatch.setattr(katz, "FREQUENT_WORDS", 20)
+    rounded = lambda scores: {r.doc_id: (r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in scores.collect()}
+    some = F.col("doc_id") % 3 > 0
+    together = rounded(katz.score(docs, katz.train(docs, order=3, where=some)))
+    assert len(together) == 60 and together == rounded(katz.score(docs, katz.train(docs.where(some), order=3)))
+
+
+def test_a_task_holds_the_tokens_of_little_text_at_once():
+    text = " ".join(f"w{i}" for i in range(3000))
+    batch = pa.record_batch({"text": [text] * 500})
+    tracemalloc.start()
+    try:
+        n_tokens = sum(katz._tokens(part.column("text"), 3)[0].shape[1] for part in katz._sliced(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_tokens == 500 * 3001
+    assert peak < 50_000_000
+
+
+def test_pairs_of_frequent_words_are_counted_once_for_all_texts(spark, monkeypatch):
+    texts = ["the cat sat"] * 400
+    docs = spark.createDataFrame([(i, t, "extra") for i, t in enumerate(texts)], SCHEMA).repartition(8)
+    kept, write = [], katz.stored
+
+    def noted(df, label):
+        found = write(df, label)
+        if label == "katz-pairs":
+            kept.extend((r.word, r.before, r.times) for r in found.collect())
+        return found
+
+    monkeypatch.setattr(katz, "stored", noted)
+    monkeypatch.setattr(katz, "BUCKET_TOKENS", 100)
+    scores = katz.score(docs, katz.train(docs)).collect()
+    assert sorted(times for *_, times in kept) == [400] * 4
+    assert all(abs(r.score - e) < 1e-6 for r, e in zip(scores, plain_katz(texts, texts), strict=True))
+
+
 def test_scores_of_a_corpus_look_two_words_back(spark, tmp_path):
     held_out = [i for i in range(100) if crc32(str(i).encode()) % 7 == 2][:2]
     train = [i for i in range(100) if crc32(str(i).encode()) % 7 != 2][:40]
